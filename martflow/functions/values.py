@@ -35,7 +35,7 @@ def zero_if_null(x) -> Column:
 def valid_date(text) -> Column:
     """A real calendar date written exactly ``yyyy-MM-dd``, else null."""
     c = _col(text)
-    return F.when(c.rlike(DATE_TEXT), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(DATE_TEXT), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def is_valid_datetime(text) -> Column:
