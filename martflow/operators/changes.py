@@ -45,32 +45,33 @@ def image_value(after, name: str) -> Column:
     return F.try_element_at(F.filter(a, lambda e: e["name"] == F.lit(name)), F.lit(1))["value"]
 
 
-def insert_images(changes: DataFrame, table: str, columns) -> DataFrame:
+def insert_images(changes: DataFrame, table: str, columns, dedupe: bool = True) -> DataFrame:
     """One row per (entry_id, row_index) after-image of inserts into ``table``.
 
     Columns: entry_id, row_index, arrived_at, table_name and the image's
-    values for ``columns`` as text.  Copies of an entry collapse.
+    values for ``columns`` as text.  Copies of an entry collapse unless
+    ``dedupe`` is off (streams remove copies with a watermark instead).
     """
     exploded = (inserts_into(changes, table)
                 .select("entry_id", "arrived_at", "table_name",
                         F.posexplode("rows").alias("row_index", "row")))
-    return (exploded.select("entry_id", "row_index", "arrived_at", "table_name",
-                            *[image_value(F.col("row.after"), c).alias(c) for c in columns])
-            .distinct())
+    images = exploded.select("entry_id", "row_index", "arrived_at", "table_name",
+                             *[image_value(F.col("row.after"), c).alias(c) for c in columns])
+    return images.distinct() if dedupe else images
 
 
-def order_images(changes: DataFrame) -> DataFrame:
+def order_images(changes: DataFrame, dedupe: bool = True) -> DataFrame:
     """Order insert images with a ``reason`` that is null for images the order table accepts."""
-    images = insert_images(changes, ORDER_TABLE, ORDER_COLUMNS)
+    images = insert_images(changes, ORDER_TABLE, ORDER_COLUMNS, dedupe)
     no_id = F.col("id").isNull() | (F.col("id") == F.lit(""))
     reason = (F.when(no_id, F.lit(NO_ID))
               .when(~is_valid_datetime(F.col("create_time")), F.lit(BAD_CREATE_TIME)))
     return images.withColumn("reason", reason)
 
 
-def accepted_orders(changes: DataFrame) -> DataFrame:
+def accepted_orders(changes: DataFrame, dedupe: bool = True) -> DataFrame:
     """Every accepted order image, each with its entry's arrival time."""
-    return order_images(changes).where(F.col("reason").isNull()).drop("reason")
+    return order_images(changes, dedupe).where(F.col("reason").isNull()).drop("reason")
 
 
 def order_rejects(changes: DataFrame) -> DataFrame:
@@ -85,8 +86,11 @@ def latest_per_order(orders: DataFrame) -> DataFrame:
     return orders.groupBy("id").agg(latest.alias("o")).select("id", "o.*")
 
 
-def mask_orders(orders: DataFrame) -> DataFrame:
-    """The order-table form: masked name and phone, money amount, order day and hour."""
+def mask_orders(orders: DataFrame, extra=()) -> DataFrame:
+    """The order-table form: masked name and phone, money amount, order day and hour.
+
+    Columns named in ``extra`` are passed through after the table columns.
+    """
     return orders.select(
         "id",
         mask_name("consignee").alias("consignee"),
@@ -95,6 +99,7 @@ def mask_orders(orders: DataFrame) -> DataFrame:
         *[c for c in ORDER_COLUMNS if c not in ("id", "consignee", "consignee_tel", "total_amount")],
         F.substring("create_time", 1, 10).alias("create_date"),
         F.substring("create_time", 12, 2).alias("create_hour"),
+        *extra,
     )
 
 
@@ -103,9 +108,9 @@ def masked_orders(changes: DataFrame) -> DataFrame:
     return mask_orders(latest_per_order(accepted_orders(changes)))
 
 
-def line_images(changes: DataFrame) -> DataFrame:
+def line_images(changes: DataFrame, dedupe: bool = True) -> DataFrame:
     """Every order-line insert image as text, with its arrival time."""
-    return insert_images(changes, LINE_TABLE, LINE_COLUMNS)
+    return insert_images(changes, LINE_TABLE, LINE_COLUMNS, dedupe)
 
 
 def typed_lines(changes: DataFrame) -> DataFrame:

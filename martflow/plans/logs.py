@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.operators.activity import dau_table, device_day_activity, first_launch_per_day, first_seen
+from martflow.operators.activity import dau_table, first_launch_per_day, first_seen
+from martflow.operators.activity import device_day_activity as device_day_counts
 from martflow.operators.logs import (launches_of, line_rejects, misrouted_lines, routed_lines,
                                      typed_actions, typed_launches)
 from martflow.sources.tables import read_log_lines
@@ -74,10 +75,10 @@ def device_first_seen(spark: SparkSession, base: str) -> DataFrame:
     return first_seen(first_launches(spark, base))
 
 
-def device_day_usage(spark: SparkSession, base: str) -> DataFrame:
+def device_day_activity(spark: SparkSession, base: str) -> DataFrame:
     """Per device and day: launches, actions, coupons, clicks, accounts, first/last ts."""
     lines = read_log_lines(spark, base)
-    return device_day_activity(typed_launches(lines), typed_actions(lines))
+    return device_day_counts(typed_launches(lines), typed_actions(lines))
 
 
 def approx_dau_by_day(spark: SparkSession, base: str, rsd: float = APPROX_RSD) -> DataFrame:
@@ -187,3 +188,8 @@ SELECT logDate AS "logDate", mid,
        min(ts) AS first_ts, max(ts) AS last_ts
 FROM typed GROUP BY logDate, mid
 """)
+
+# Device-days per day and hour of first launch (what the live hourly view converges to).
+LIVE_HOURLY_DAU_SQL = DAU_SQL + """
+SELECT logDate, logHour, count(*) AS dau FROM dau GROUP BY logDate, logHour
+"""
