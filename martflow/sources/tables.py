@@ -25,14 +25,30 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def spread_small_input(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` by ``key`` when it arrives in fewer splits than the session has cores.
+
+    Raw log bodies and change images are parsed row by row, so an input held
+    in one large row group would otherwise be parsed by a single task.  Inputs
+    already split at least as finely as the cores are returned unchanged, so
+    large scans never pay an extra shuffle of raw text.  Hashing on the copy
+    key puts every copy of a line or entry in one partition, which lets the
+    later removal of copies run without another shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
 def read_log_lines(spark: SparkSession, base: str) -> DataFrame:
     """Collected app log lines: line_id, host, received_at, body."""
-    return read_table(spark, base, LOG_LINES)
+    return spread_small_input(read_table(spark, base, LOG_LINES), "line_id")
 
 
 def read_change_entries(spark: SparkSession, base: str) -> DataFrame:
     """Change-capture entries as delivered, one row per binlog entry."""
-    return read_table(spark, base, CHANGE_ENTRIES)
+    return spread_small_input(read_table(spark, base, CHANGE_ENTRIES), "entry_id")
 
 
 def read_users(spark: SparkSession, base: str, ids: DataFrame | None = None) -> DataFrame:
