@@ -1,0 +1,21 @@
+"""Join helpers: broadcast a lookup side only after checking that it is small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup table, in rows, that is shipped whole to every task.  Catalog
+# and province rows are a few hundred bytes, so this stays in the low megabytes.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``lookup`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
+
+    The check counts at most ``max_rows + 1`` rows, so it costs little even on
+    a large table.  A table above the bound is joined by a shuffle, where
+    adaptive execution can still broadcast it if its measured size is small.
+    """
+    rows = lookup.limit(max_rows + 1).count()
+    return F.broadcast(lookup) if rows <= max_rows else lookup

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.operators.changes import change_messages, masked_orders, order_rejects, typed_lines
+from martflow.operators.joins import broadcast_if_small
 from martflow.sources.tables import read_change_entries, read_provinces
 
 
@@ -44,14 +45,15 @@ def hourly_order_amount(spark: SparkSession, base: str) -> DataFrame:
 def sales_by_province(spark: SparkSession, base: str) -> DataFrame:
     """Per day and province: orders, amount and the amount's band of width 100.
 
-    The province list is a fixed 34-row table, so it is broadcast.  Orders
+    The province list is a lookup table of a few dozen rows; it is broadcast once its
+    row count is confirmed to be small.  Orders
     whose province is missing or unknown form one group per day.
     """
     orders = masked_order_table(spark, base)
     provinces = read_provinces(spark, base).select(F.col("id").alias("province_key"),
                                                     F.col("name").alias("province_name"))
     keyed = orders.withColumn("province_key", F.col("province_id").try_cast("bigint"))
-    joined = keyed.join(F.broadcast(provinces), "province_key", "left")
+    joined = keyed.join(broadcast_if_small(provinces), "province_key", "left")
     amount = F.coalesce(F.sum("total_amount"), F.lit(0))
     known_id = F.when(F.col("province_name").isNotNull(), F.col("province_key"))
     return (joined.groupBy(F.col("create_date").alias("dt"), known_id.alias("province_id"), "province_name")
