@@ -50,6 +50,7 @@ JOBS = {
     "order_line_join_misses": (sales.order_line_join_misses, sales.ORDER_LINE_JOIN_MISSES_SQL),
     "sales_missing_buyer": (sales.sales_missing_buyer, sales.SALES_MISSING_BUYER_SQL),
     "dau_day_repair": (logs.dau_day_repair, logs.DAU_DAY_REPAIR_SQL),
+    "sale_search_page_rows": (search.sale_search_page_rows, search.SALE_SEARCH_PAGE_ROWS_SQL),
 }
 
 
