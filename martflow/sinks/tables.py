@@ -126,3 +126,26 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_col: str | No
     if partition_col:
         writer = writer.partitionBy(partition_col)
     writer.save(target)
+
+
+def append(df: DataFrame, path: str, partition_col: str | None = None) -> None:
+    """Append rows as they are; repeated writes keep duplicates (no key)."""
+    writer = df.write.mode("append")
+    if partition_col:
+        writer = writer.partitionBy(partition_col)
+    writer.parquet(path)
+
+
+def write_topics(df: DataFrame, servers: str, checkpoint: str | None = None):
+    """Publish ``df`` (columns ``topic`` and ``value``) to Kafka, each row to its own topic.
+
+    A batch DataFrame is written once; a streaming one starts a query that
+    keeps publishing, with its progress in ``checkpoint``.  Needs the Kafka
+    connector on the classpath.
+    """
+    messages = df.select(F.col("topic").cast("string"), F.col("value").cast("string"))
+    if df.isStreaming:
+        return (messages.writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
+                .option("checkpointLocation", checkpoint).start())
+    messages.write.format("kafka").option("kafka.bootstrap.servers", servers).save()
+    return None

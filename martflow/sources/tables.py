@@ -64,6 +64,31 @@ def read_users(spark: SparkSession, base: str, ids: DataFrame | None = None) ->
                       "id", "left_semi")
 
 
+def read_users_jdbc(spark: SparkSession, url: str, table: str = USER_INFO, properties: dict | None = None,
+                    ids: DataFrame | None = None, partition_column: str | None = None,
+                    lower: int | None = None, upper: int | None = None,
+                    num_partitions: int | None = None) -> DataFrame:
+    """The user snapshot straight from the shop database over JDBC.
+
+    With ``partition_column`` and its bounds, the read is split into
+    ``num_partitions`` range queries that run in parallel.  ``ids`` limits the
+    users by a semi-join, as in :func:`read_users`; the ids are never gathered
+    into an ``IN`` list on the driver.  The caller supplies the connection
+    settings (user, password, driver) in ``properties``.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column:
+        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", str(lower))
+                  .option("upperBound", str(upper)).option("numPartitions", str(num_partitions)))
+    users = reader.load()
+    if ids is None:
+        return users
+    return users.join(ids.select(F.col("id").cast("bigint").alias("id")).where(F.col("id").isNotNull()),
+                      "id", "left_semi")
+
+
 def read_skus(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, SKU_INFO)
 
