@@ -129,6 +129,38 @@ def run_dau(lines: DataFrame, table: str, rejects: str, checkpoint: str, hourly:
     return start(lines, checkpoint, on_batch, once, trigger)
 
 
+def first_launch_stream(lines: DataFrame, lateness: str = "25 hours") -> DataFrame:
+    """Each device's first launch of each UTC day, as a stream that only appends.
+
+    De-duplication is keyed on the device and the day *window*, so the state
+    store drops a device-day once the watermark (latest launch time minus
+    ``lateness``) passes the end of its day; state stays bounded by about
+    one day of devices.  The first launch processed wins, which is the
+    earliest one when launches arrive in time order; a launch later than the
+    watermark is dropped, and a batch rebuild of its day repairs it.
+    """
+    launches = launches_of(lines).withColumn("_event_time", F.timestamp_millis("ts"))
+    return (launches.withWatermark("_event_time", lateness)
+            .withColumn("_day", F.window("_event_time", "1 day"))
+            .dropDuplicates(["mid", "_day"])
+            .drop("_event_time", "_day"))
+
+
+def run_dau_appending(lines: DataFrame, table: str, checkpoint: str, lateness: str = "25 hours",
+                      once: bool = False, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
+    """Keep the daily-active-device table by appending new device-days only.
+
+    Unlike :func:`run_dau`, no partition is rewritten: each micro-batch writes
+    its new device-days under its own batch folder (a replay overwrites the
+    same folder), so the cost of a batch grows with the batch, not with the
+    day.  Readers take ``table/batch=*`` as one table partitioned by logDate.
+    """
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.select(*DAU_COLUMNS, "line_id"), table, batch_id, "logDate")
+
+    return start(first_launch_stream(lines, lateness), checkpoint, on_batch, once, trigger)
+
+
 # --- orders --------------------------------------------------------------------
 
 def order_columns(table: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from martflow.plans.sales import sale_detail_table
 from martflow.sinks.tables import read_latest, upsert
 from martflow.sources.streams import LOG_LINE_SCHEMA, stream_change_entries, stream_log_lines
 from martflow.streaming.pipelines import (SALE_VERSION, alert_stream, dau_columns, order_columns, run_alerts,
-                                          run_dau, run_orders, run_sales)
+                                          run_dau, run_dau_appending, run_orders, run_sales)
 
 
 def write_slices(source: str, folder: str, order_by: str, parts: int, first: int = 0, last: int | None = None):
@@ -133,3 +133,17 @@ def test_upsert_replay_changes_nothing(spark, tmp_path):
     upsert(second, path, ["k"], ["v"], "dt", batch_id=1)
     assert spark_rows(spark.read.parquet(path)) == after_one
     assert sorted(after_one) == sorted([("a", 3, "d1"), ("b", 5, "d1"), ("c", 2, "d2")])
+
+
+def test_appending_dau_stream_counts_each_device_day_once(spark, small_dir, tmp_path):
+    source = os.path.join(small_dir, "log_lines.parquet")
+    inbox = str(tmp_path / "in")
+    write_slices(source, inbox, "received_at", 4)
+    table = str(tmp_path / "dau")
+    run_dau_appending(stream_log_lines(spark, inbox, max_files_per_trigger=1), table, str(tmp_path / "checkpoint"),
+                      lateness="40 hours", once=True).awaitTermination()
+    streamed = spark.read.option("basePath", table).parquet(f"{table}/batch=*")
+    batch = dau_table(first_launch_per_day(launches_of(spark.read.parquet(source))))
+    assert streamed.count() == streamed.select("logDate", "mid").distinct().count()
+    per_day = streamed.groupBy("logDate").count()
+    assert spark_rows(per_day) == spark_rows(batch.groupBy("logDate").count())
