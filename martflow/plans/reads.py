@@ -58,11 +58,12 @@ def order_amount_by_hour(orders: DataFrame, day: str) -> DataFrame:
 
 def totals_for_day(dau: DataFrame, orders: DataFrame, day: str) -> DataFrame:
     """The three headline rows of ``day``: id, name and value as text."""
-    per_day = (dau_total(dau, day).crossJoin(new_devices(dau, day))
-               .crossJoin(order_amount_total(orders, day)))
-    rows = [F.struct(F.lit(key).alias("id"), F.lit(name).alias("name"), F.col(key).cast("string").alias("value"))
-            for key, name in TOTAL_LABELS]
-    return per_day.select(F.inline(F.array(*rows)))
+    names = dict(TOTAL_LABELS)
+    parts = [dau_total(dau, day), new_devices(dau, day), order_amount_total(orders, day)]
+    rows = [part.select(F.lit(key).alias("id"), F.lit(names[key]).alias("name"),
+                        F.col(key).cast("string").alias("value"))
+            for part, key in zip(parts, ("dau", "new_mid", "order_amount"))]
+    return rows[0].unionByName(rows[1]).unionByName(rows[2])
 
 
 def today_vs_yesterday(metric: str, dau: DataFrame, orders: DataFrame, day: str) -> DataFrame:
