@@ -8,9 +8,9 @@ and a row's number is its position in its task plus the number of rows of the
 same group in earlier tasks.  The per-(task, group) counts are small: a group
 occupies a run of consecutive tasks.
 
-The positioned rows are checkpointed to the session's shared checkpoint
-folder before they are counted, so both uses of them, and any task retried
-after a lost executor, see the same positions.
+The positioned rows are written once to the session's shared work folder
+before they are counted, so both uses of them, and any task retried after a
+lost executor, see the same positions.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martflow.session import work_dir
+from martflow.session import materialize
 
 
 def _partition_count(df: DataFrame) -> int:
@@ -35,12 +35,11 @@ def row_number_within(df: DataFrame, group_cols, order: list[Column], out: str =
     """
     group_cols = list(group_cols)
     keys = [F.col(c) for c in group_cols] + list(order)
-    work_dir(df.sparkSession)
     positioned = (df.repartitionByRange(_partition_count(df), *keys)
                   .sortWithinPartitions(*keys)
                   .withColumn("_task", F.spark_partition_id())
-                  .withColumn("_pos", F.monotonically_increasing_id())
-                  .checkpoint(eager=True))
+                  .withColumn("_pos", F.monotonically_increasing_id()))
+    positioned = materialize(positioned)
     pieces = positioned.groupBy("_task", *group_cols).agg(F.count("*").alias("_n"), F.min("_pos").alias("_first"))
     earlier = Window.partitionBy(*group_cols).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     offsets = pieces.select("_task", *group_cols, "_first",

@@ -13,6 +13,7 @@ from martflow.operators.reports import (day_range, hour_grid, hour_map, hourly_t
 from martflow.plans.logs import DAU_SQL
 from martflow.plans.orders import IMAGES_SQL
 from martflow.plans.sales import DEFAULT_AS_OF, PAIRS_SQL, sale_detail_table
+from martflow.session import materialize
 from martflow.sources.tables import read_change_entries, read_log_lines
 
 MONEY_TOTAL = "decimal(38,2)"
@@ -28,7 +29,7 @@ def _orders(spark: SparkSession, base: str) -> DataFrame:
 
 def realtime_totals(spark: SparkSession, base: str) -> DataFrame:
     """For every day of the device table: active devices, new devices and order amount as text rows."""
-    device_days = _device_days(spark, base)
+    device_days = materialize(_device_days(spark, base))
     days = day_range(device_days, "logDate")
     dau = device_days.groupBy(F.col("logDate").alias("dt")).agg(F.count("*").alias("dau"))
     new = (first_seen(device_days).groupBy(F.col("first_date").alias("dt"))
@@ -47,7 +48,7 @@ def hourly_dau_today_vs_yesterday(spark: SparkSession, base: str) -> DataFrame:
     hourly = (_device_days(spark, base)
               .groupBy(F.col("logDate").alias("dt"), F.col("logHour").alias("hour"))
               .agg(F.count("*").alias("value")))
-    return hourly_today_vs_yesterday(hourly, "bigint")
+    return hourly_today_vs_yesterday(materialize(hourly), "bigint")
 
 
 def hourly_order_amount_today_vs_yesterday(spark: SparkSession, base: str) -> DataFrame:
@@ -55,7 +56,7 @@ def hourly_order_amount_today_vs_yesterday(spark: SparkSession, base: str) -> Da
     hourly = (_orders(spark, base)
               .groupBy(F.col("create_date").alias("dt"), F.col("create_hour").alias("hour"))
               .agg(F.coalesce(F.sum("total_amount"), F.lit(0)).alias("value")))
-    return hourly_today_vs_yesterday(hourly, "double")
+    return hourly_today_vs_yesterday(materialize(hourly), "double")
 
 
 def hourly_series_maps(spark: SparkSession, base: str) -> DataFrame:
@@ -71,7 +72,7 @@ def hourly_series_maps(spark: SparkSession, base: str) -> DataFrame:
 
 def daily_dashboard_metrics(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One row per day: launches, active and new devices, orders, order amount and sale lines."""
-    launches = typed_launches(read_log_lines(spark, base))
+    launches = materialize(typed_launches(read_log_lines(spark, base)))
     days = day_range(launches, "logDate")
     per_day = (launches.groupBy(F.col("logDate").alias("dt"))
                .agg(F.count("*").alias("launches"), F.count_distinct("mid").alias("dau")))
@@ -91,12 +92,12 @@ def daily_dashboard_metrics(spark: SparkSession, base: str, as_of: str = DEFAULT
 
 def launch_activity_by_hour(spark: SparkSession, base: str) -> DataFrame:
     """Per day and hour: launches, cumulative active devices, active accounts, change against the day before."""
-    lines = read_log_lines(spark, base)
-    launches = typed_launches(lines)
+    every_copy = materialize(launches_of(read_log_lines(spark, base)))
+    launches = every_copy.distinct()
     account = F.when(F.col("uid") != F.lit(""), F.col("uid"))
-    hourly = (launches.groupBy(F.col("logDate").alias("dt"), F.col("logHour").alias("hour"))
-              .agg(F.count("*").alias("launches"), F.count_distinct(account).alias("active_accounts")))
-    new_by_hour = (first_launch_per_day(launches_of(lines))
+    hourly = materialize(launches.groupBy(F.col("logDate").alias("dt"), F.col("logHour").alias("hour"))
+                         .agg(F.count("*").alias("launches"), F.count_distinct(account).alias("active_accounts")))
+    new_by_hour = (first_launch_per_day(every_copy)
                    .groupBy(F.col("logDate").alias("dt"), F.col("logHour").alias("hour"))
                    .agg(F.count("*").alias("new_devices")))
     grid = hour_grid(day_range(hourly, "dt"))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock (days and hours are UTC), adaptive
 # execution for runtime join selection, partition coalescing and skew-join splitting.
@@ -50,3 +51,18 @@ def work_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="martflow-"))
     return jsc.sc().getCheckpointDir().get()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared work folder and read it back.
+
+    Used where one intermediate (typed launches, device-days, panes, ranked
+    hits) feeds several branches of a job: each branch then reads the written
+    rows instead of parsing the raw input again, the lineage is cut there, and
+    a lost executor never forces a recomputation from the raw input.  Unlike
+    ``checkpoint()`` on an uncached DataFrame, the rows are computed once.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
