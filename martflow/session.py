@@ -8,12 +8,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock (days and hours are UTC), adaptive
-# execution for runtime join selection, partition coalescing and skew-join splitting.
+# execution for runtime join selection, partition coalescing toward 128 MB
+# shuffle partitions and skew-join splitting, and streaming state (alert
+# windows, device-days, join buffers) kept in RocksDB on local disk rather
+# than on the executor heap, with changelog checkpoints for fast recovery.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
