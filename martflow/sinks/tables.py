@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 STAGING = "_staging"
 VERSIONS = "_versions"
+COMPACTED = "_compacted"
 SUCCESS = "_SUCCESS"
 
 
@@ -94,15 +95,32 @@ def append_version(batch: DataFrame, path: str, batch_id: int, partition_col: st
     writer.parquet(target)
 
 
+def compacted_through(spark: SparkSession, path: str) -> int | None:
+    """The last batch id folded into the base table of a versioned table, if any."""
+    marker = f"{path.rstrip('/')}/{COMPACTED}"
+    if not path_exists(spark, marker):
+        return None
+    row = spark.read.parquet(marker).agg(F.max("through").alias("through")).first()
+    return row["through"]
+
+
 def read_latest(spark: SparkSession, path: str, schema, keys, order_cols) -> DataFrame:
-    """The current rows of a versioned table: compacted base plus appended versions, latest per key."""
+    """The current rows of a versioned table: compacted base plus newer versions, latest per key.
+
+    Versions already folded into the base (batch ids up to the compaction
+    marker) are skipped by a partition filter on the batch id, so reads stay
+    proportional to the base plus the versions since the last compaction.
+    """
     parts = []
     if path_exists(spark, path):
         parts.append(spark.read.schema(schema).parquet(path))
     versions = f"{path.rstrip('/')}/{VERSIONS}"
     if path_exists(spark, versions):
-        parts.append(spark.read.schema(schema).option("basePath", versions)
-                     .parquet(versions).select(*schema.fieldNames()))
+        newer = spark.read.option("basePath", versions).parquet(versions)
+        through = compacted_through(spark, path)
+        if through is not None:
+            newer = newer.where(F.col("batch") > F.lit(through))
+        parts.append(newer.select(*schema.fieldNames()))
     if not parts:
         return spark.createDataFrame([], schema)
     rows = parts[0]
@@ -113,9 +131,15 @@ def read_latest(spark: SparkSession, path: str, schema, keys, order_cols) -> Dat
 
 def compact(spark: SparkSession, path: str, schema, keys, order_cols, partition_col: str,
             batch_id: int) -> None:
-    """Fold appended versions into the base table (latest row per key) through a staged upsert."""
+    """Fold appended versions into the base table (latest row per key) through a staged upsert.
+
+    Afterwards the marker records ``batch_id``, so readers skip the folded
+    versions.  A replay of the same batch repeats the same merge and marker.
+    """
     latest = read_latest(spark, path, schema, keys, order_cols)
     upsert(latest, path, keys, order_cols, partition_col, batch_id, latest=True)
+    (spark.createDataFrame([(int(batch_id),)], "through bigint")
+     .write.mode("overwrite").parquet(f"{path.rstrip('/')}/{COMPACTED}"))
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_col: str | None = None,

@@ -205,6 +205,34 @@ def run_orders(changes: DataFrame, table: str, rejects: str, checkpoint: str, ho
     return start(changes, checkpoint, on_batch, once, trigger)
 
 
+def run_orders_appending(changes: DataFrame, table: str, rejects: str, checkpoint: str, compact_every: int = 100,
+                         once: bool = False, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
+    """Keep the masked order table by appending each batch's images as a version.
+
+    Unlike :func:`run_orders`, a batch rewrites no day partition: it writes its
+    accepted, masked images under its own version folder (a replay overwrites
+    the same folder), and every ``compact_every`` batches the versions are
+    folded into the base table.  Readers use
+    ``martflow.sinks.tables.read_latest`` keyed on ``id`` with the version
+    columns, which gives the same rows as the merged table.
+    """
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        images = order_images(batch).persist()
+        versioned = (images.where(F.col("reason").isNull())
+                     .select("*", F.col("arrived_at").alias("_arrived_at"),
+                             F.col("entry_id").alias("_entry_id"), F.col("row_index").alias("_row_index")))
+        masked = mask_orders(versioned, extra=ORDER_VERSION)
+        append_version(masked, table, batch_id, "create_date")
+        write_batch(images.where(F.col("reason").isNotNull())
+                    .select("entry_id", "row_index", "id", "create_time", "reason"), rejects, batch_id)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            compact(spark, table, masked.schema, ["id"], ORDER_VERSION, "create_date", batch_id)
+        images.unpersist()
+
+    return start(changes, checkpoint, on_batch, once, trigger)
+
+
 # --- coupon alerts -------------------------------------------------------------
 
 def alert_stream(lines: DataFrame, lateness: str = "10 minutes") -> DataFrame:

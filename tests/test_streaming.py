@@ -20,10 +20,11 @@ from martflow.operators.alerts import action_panes, coupon_alerts
 from martflow.operators.changes import masked_orders
 from martflow.operators.logs import actions_of, launches_of
 from martflow.plans.sales import sale_detail_table
-from martflow.sinks.tables import read_latest, upsert
+from martflow.sinks.tables import append_version, compact, compacted_through, read_latest, upsert
 from martflow.sources.streams import LOG_LINE_SCHEMA, stream_change_entries, stream_log_lines
-from martflow.streaming.pipelines import (SALE_VERSION, alert_stream, dau_columns, order_columns, run_alerts,
-                                          run_dau, run_dau_appending, run_orders, run_sales)
+from martflow.streaming.pipelines import (ORDER_VERSION, SALE_VERSION, alert_stream, dau_columns, order_columns, run_alerts,
+                                          run_dau, run_dau_appending, run_orders, run_orders_appending,
+                                          run_sales)
 
 
 def write_slices(source: str, folder: str, order_by: str, parts: int, first: int = 0, last: int | None = None):
@@ -69,6 +70,21 @@ def test_order_stream_equals_batch(spark, small_dir, tmp_path):
     assert spark_rows(streamed.select(*batch.columns)) == spark_rows(batch)
 
 
+def test_appending_order_stream_equals_batch(spark, small_dir, tmp_path):
+    source = os.path.join(small_dir, "change_entries.parquet")
+    inbox = str(tmp_path / "in")
+    write_slices(source, inbox, "arrived_at", 5)
+    table = str(tmp_path / "orders")
+    run_orders_appending(stream_change_entries(spark, inbox, max_files_per_trigger=1), table,
+                         str(tmp_path / "rejects"), str(tmp_path / "checkpoint"), compact_every=2,
+                         once=True).awaitTermination()
+    schema = (spark.read.option("basePath", f"{table}/_versions").parquet(f"{table}/_versions")
+              .drop("batch").schema)
+    streamed = order_columns(read_latest(spark, table, schema, ["id"], ORDER_VERSION))
+    batch = masked_orders(spark.read.parquet(source))
+    assert spark_rows(streamed.select(*batch.columns)) == spark_rows(batch)
+
+
 def test_sale_stream_equals_batch(spark, small_dir, tmp_path):
     source = os.path.join(small_dir, "change_entries.parquet")
     inbox = str(tmp_path / "in")
@@ -147,3 +163,17 @@ def test_appending_dau_stream_counts_each_device_day_once(spark, small_dir, tmp_
     assert streamed.count() == streamed.select("logDate", "mid").distinct().count()
     per_day = streamed.groupBy("logDate").count()
     assert spark_rows(per_day) == spark_rows(batch.groupBy("logDate").count())
+
+
+def test_compaction_marker_hides_folded_versions(spark, tmp_path):
+    path = str(tmp_path / "versioned")
+    schema = "k string, v int, dt string"
+    append_version(spark.createDataFrame([("a", 1, "d1"), ("b", 1, "d1")], schema), path, 0, "dt")
+    append_version(spark.createDataFrame([("a", 2, "d1")], schema), path, 1, "dt")
+    compact(spark, path, spark.createDataFrame([], schema).schema, ["k"], ["v"], "dt", 1)
+    assert compacted_through(spark, path) == 1
+    # A folded version rewritten later (for example by a stale writer) is no longer read.
+    append_version(spark.createDataFrame([("a", 9, "d1")], schema), path, 0, "dt")
+    append_version(spark.createDataFrame([("c", 3, "d2")], schema), path, 2, "dt")
+    got = read_latest(spark, path, spark.createDataFrame([], schema).schema, ["k"], ["v"])
+    assert sorted(tuple(r) for r in got.collect()) == [("a", 2, "d1"), ("b", 1, "d1"), ("c", 3, "d2")]
