@@ -115,7 +115,7 @@ def launch_activity_by_hour(spark: SparkSession, base: str) -> DataFrame:
         change.cast("double").alias("launch_change"))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- the same results in plain SQL (DuckDB) ---------------------------------
 
 _HOURS_SQL = "(SELECT lpad(h::VARCHAR, 2, '0') AS hour FROM range(24) t(h))"
 

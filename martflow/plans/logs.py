@@ -98,7 +98,7 @@ def approx_active_accounts_by_hour(spark: SparkSession, base: str, rsd: float =
             .agg(F.approx_count_distinct("uid", rsd).cast("double").alias("accounts_estimate")))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- the same results in plain SQL (DuckDB) ---------------------------------
 
 # Distinct log lines, each with its stamped ts and a parse verdict.
 LINES_SQL = """

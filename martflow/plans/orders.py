@@ -61,7 +61,7 @@ def sales_by_province(spark: SparkSession, base: str) -> DataFrame:
                  (F.floor(amount / 100) * 100).cast("bigint").alias("band")))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- the same results in plain SQL (DuckDB) ---------------------------------
 
 # Distinct entries (copies share entry_id) and every insert after-image of orders and lines.
 IMAGES_SQL = """
