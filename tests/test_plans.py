@@ -6,6 +6,7 @@ import pytest
 
 from martflow.operators.joins import broadcast_if_small
 from martflow.plans import alerts, dashboard, logs, orders, sales, search
+from martflow.sources.tables import read_log_lines, spread_small_input
 
 JOBS = [logs.typed_startup_logs, logs.typed_event_logs, logs.log_line_rejects, logs.device_day_activity,
         logs.device_first_seen, logs.approx_active_accounts_by_hour, orders.masked_order_table,
@@ -60,3 +61,11 @@ def test_lookup_broadcast_only_below_the_bound(spark, capsys):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_single_split_input_is_spread_and_large_input_is_not(spark, small_dir, capsys):
+    lines = read_log_lines(spark, small_dir)
+    assert lines.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert "hashpartitioning(line_id" in plan_text(lines, capsys)
+    many = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
+    assert spread_small_input(many, "id") is many
