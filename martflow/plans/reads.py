@@ -11,19 +11,25 @@ and only one or two days are read.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martflow.functions.text import query_tokens, tokenize
 from martflow.operators.reports import HOURS, TOTAL_LABELS
-from martflow.operators.search import page_rows, search_responses
+from martflow.operators.search import (B, K1, SCORE_DECIMALS, page_rows, search_responses, signature_stats,
+                                       stats_column)
 
 METRICS = ("dau", "order_amount")
+# The search index is partitioned by a copy of the day, so ``dt`` keeps its text form inside the files.
+DAY_PARTITION = "_day"
 
 
-def _day_before(day: str) -> str:
-    return (dt.date.fromisoformat(day) - dt.timedelta(days=1)).isoformat()
+def _day_before(day) -> str:
+    """The day before ``day`` (``yyyy-MM-dd`` text or a date) as text."""
+    return (dt.date.fromisoformat(str(day)) - dt.timedelta(days=1)).isoformat()
 
 
 def dau_total(dau: DataFrame, day: str) -> DataFrame:
@@ -72,6 +78,7 @@ def today_vs_yesterday(metric: str, dau: DataFrame, orders: DataFrame, day: str)
     ``metric`` is ``dau`` (devices by hour of first launch) or
     ``order_amount``; any other name raises ``ValueError``.
     """
+    day = str(day)
     if metric == "dau":
         today, before, kind = dau_by_hour(dau, day), dau_by_hour(dau, _day_before(day)), "bigint"
     elif metric == "order_amount":
@@ -104,3 +111,76 @@ def search_sales(sales: DataFrame, day: str, keyword: str | None, page: int, siz
     return (response.join(details, "request_id", "left")
             .select("total", "stats", "detail_ids",
                     F.coalesce(F.transform("_d", lambda d: d.dropFields("position")), empty).alias("detail")))
+
+
+def _equal_to(token: str):
+    """A one-argument predicate for array filters (a second argument would be the element index)."""
+    return lambda x: x == F.lit(token)
+
+
+def write_sale_index(sales: DataFrame, path: str) -> None:
+    """Write the search index of the sale table under ``path``.
+
+    ``docs``: the sale rows with their tokens, partitioned by day (a copy of
+    ``dt``, so the sale column keeps its text type); ``terms``:
+    the number of rows holding each token; ``corpus``: the row count and mean
+    token count.  Together they hold everything a single search needs, so a
+    search reads one day's partition and a few term rows instead of the
+    whole sale table.
+    """
+    docs = sales.withColumn("tokens", tokenize("sku_name")).withColumn(DAY_PARTITION, F.col("dt"))
+    docs.write.mode("overwrite").partitionBy(DAY_PARTITION).parquet(f"{path}/docs")
+    indexed = docs.sparkSession.read.parquet(f"{path}/docs")
+    (indexed.select(F.explode(F.array_distinct("tokens")).alias("token"))
+     .groupBy("token").agg(F.count("*").alias("n_t"))
+     .write.mode("overwrite").parquet(f"{path}/terms"))
+    (indexed.agg(F.count("*").alias("n_docs"), F.avg(F.size("tokens")).alias("avgdl"))
+     .write.mode("overwrite").parquet(f"{path}/corpus"))
+
+
+def search_index(spark, path: str, day: str, keyword: str | None, page: int, size: int) -> DataFrame:
+    """One sale search over an index written by :func:`write_sale_index`.
+
+    Same answer as :func:`search_sales` (total, breakdowns, page ids and
+    rows, BM25 ranks over the whole table), but it reads only the searched
+    day, the keyword's own term counts and the corpus row; the page is a
+    distributed top-k of the day's hits, so no task holds all hits of a
+    popular keyword.
+    """
+    day = str(day)
+    tokens = spark.range(1).select(query_tokens(F.lit(keyword).cast("string")).alias("q")).first()["q"]
+    q = F.array(*[F.lit(t) for t in tokens]).cast("array<string>")
+    docs = (spark.read.parquet(f"{path}/docs").where(F.col(DAY_PARTITION) == F.lit(day))
+            .drop(DAY_PARTITION))
+    sale_columns = [c for c in docs.columns if c != "tokens"]
+    holds_all = F.forall(q, lambda t: F.array_contains(F.col("tokens"), t)) if tokens else F.lit(False)
+    hits = docs.where(holds_all)
+
+    corpus = spark.read.parquet(f"{path}/corpus").first()
+    n_docs, avgdl = float(corpus["n_docs"]), float(corpus["avgdl"] or 1.0)
+    counts = {r["token"]: r["n_t"] for r in
+              spark.read.parquet(f"{path}/terms").where(F.col("token").isin(list(tokens))).collect()}
+    dl = F.size("tokens").cast("double")
+    score = F.lit(0.0)
+    for t in tokens:
+        n_t = counts.get(t, 0)
+        idf = math.log(1.0 + (n_docs - n_t + 0.5) / (n_t + 0.5))
+        tf = F.size(F.filter("tokens", _equal_to(t))).cast("double")
+        score = score + F.lit(idf) * tf * (K1 + 1) / (tf + K1 * (1 - B + B * dl / F.lit(avgdl)))
+    scored = hits.withColumn("_score", F.round(score, SCORE_DECIMALS)).withColumn("dt", F.lit(day)).withColumn("q", q)
+
+    stats = signature_stats(scored)
+    if page >= 1 and size >= 1:
+        top = scored.orderBy(F.col("_score").desc(), F.col("doc_id")).offset((page - 1) * size).limit(size)
+    else:
+        top = scored.where(F.lit(False))
+    row = F.struct((-F.col("_score")).alias("_key"), *[F.col(c) for c in sale_columns])
+    listed = top.groupBy("dt", "q").agg(F.array_sort(F.collect_list(row)).alias("_rows"))
+    request = spark.range(1).select(F.lit(day).alias("dt"), q.alias("q"))
+    answer = request.join(stats, ["dt", "q"], "left").join(listed, ["dt", "q"], "left")
+    empty_rows = F.array().cast(T.ArrayType(T.StructType([docs.schema[c] for c in sale_columns])))
+    return answer.select(
+        F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
+        stats_column().alias("stats"),
+        F.coalesce(F.transform("_rows", lambda r: r["doc_id"]), F.array().cast("array<string>")).alias("detail_ids"),
+        F.coalesce(F.transform("_rows", lambda r: r.dropFields("_key")), empty_rows).alias("detail"))

@@ -5,9 +5,11 @@ from __future__ import annotations
 import decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from martflow.plans.reads import (dau_by_hour, new_devices, order_amount_total, search_sales, today_vs_yesterday,
-                                  totals_for_day)
+from martflow.plans.reads import (dau_by_hour, new_devices, order_amount_total, search_index, search_sales,
+                                  today_vs_yesterday, totals_for_day, write_sale_index)
+from martflow.plans.sales import DEFAULT_AS_OF, sale_detail_table
 
 DAU = "mid string, uid string, logDate string, logHour string"
 ORDERS = "id string, total_amount decimal(18,2), create_date string, create_hour string"
@@ -52,3 +54,19 @@ def test_one_search_returns_its_page_rows(spark):
     assert [d.doc_id for d in first.detail] == first.detail_ids
     none = search_sales(sales, "2020-08-19", "", 1, 5).first()
     assert none.total == 0 and none.detail == []
+
+
+def test_index_search_equals_table_search(spark, small_dir, tmp_path):
+    sales = sale_detail_table(spark, small_dir, DEFAULT_AS_OF)
+    path = str(tmp_path / "index")
+    write_sale_index(sales, path)
+    busiest = sales.groupBy("dt").count().orderBy(F.desc("count"), "dt").first()["dt"]
+    common = (spark.read.parquet(f"{path}/terms").orderBy(F.desc("n_t"), "token").first()["token"])
+    for keyword, page, size in ((common, 1, 5), (common, 2, 3), (f"{common} {common.upper()}", 1, 50), ("", 1, 5)):
+        got = search_index(spark, path, busiest, keyword, page, size).first()
+        want = search_sales(sales, busiest, keyword, page, size).first()
+        assert got.total == want.total
+        assert got.stats == want.stats
+        assert got.detail_ids == want.detail_ids
+        assert [d.asDict() for d in got.detail] == [{k: d[k] for k in got.detail[0].asDict()} for d in want.detail] \
+            if got.detail else want.detail == []
