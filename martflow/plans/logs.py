@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martflow.operators.activity import dau_table, first_launch_per_day, first_seen
 from martflow.operators.activity import device_day_activity as device_day_counts
-from martflow.operators.logs import (launches_of, line_rejects, misrouted_lines, routed_lines,
+from martflow.operators.logs import (actions_of, launches_of, line_rejects, misrouted_lines, routed_lines,
                                      typed_actions, typed_launches)
 from martflow.sources.tables import read_log_lines
 
@@ -82,17 +82,24 @@ def device_day_activity(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_dau_by_day(spark: SparkSession, base: str, rsd: float = APPROX_RSD) -> DataFrame:
-    """Estimated distinct launching devices per day (HyperLogLog++ sketch per day)."""
-    launches = typed_launches(read_log_lines(spark, base))
+    """Estimated distinct launching devices per day (HyperLogLog++ sketch per day).
+
+    A sketch ignores repeats, so copies of a line need not be removed first;
+    that saves a shuffle of every typed launch.
+    """
+    launches = launches_of(read_log_lines(spark, base))
     return (launches.groupBy("logDate")
             .agg(F.approx_count_distinct("mid", rsd).cast("double").alias("devices_estimate")))
 
 
 def approx_active_accounts_by_hour(spark: SparkSession, base: str, rsd: float = APPROX_RSD) -> DataFrame:
-    """Estimated distinct accounts per day and hour over launches and actions."""
+    """Estimated distinct accounts per day and hour over launches and actions.
+
+    Copies of a line are not removed first: the sketch ignores repeats.
+    """
     lines = read_log_lines(spark, base)
-    both = (typed_launches(lines).select("logDate", "logHour", "uid")
-            .unionByName(typed_actions(lines).select("logDate", "logHour", "uid")))
+    both = (launches_of(lines).select("logDate", "logHour", "uid")
+            .unionByName(actions_of(lines).select("logDate", "logHour", "uid")))
     return (both.where(F.col("uid").isNotNull() & (F.col("uid") != F.lit("")))
             .groupBy("logDate", "logHour")
             .agg(F.approx_count_distinct("uid", rsd).cast("double").alias("accounts_estimate")))
