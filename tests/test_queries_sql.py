@@ -71,3 +71,14 @@ def test_daily_active_devices_hourly_counts_match_sql(spark, small_dir, duck_sma
     hourly = (logs.daily_active_device_table(spark, small_dir)
               .groupBy("logDate", "logHour").count())
     assert compare(hourly, duck_small, logs.LIVE_HOURLY_DAU_SQL) == []
+
+
+@pytest.mark.parametrize("name", ["daily_active_device_table", "masked_order_table", "coupon_abuse_alerts",
+                                  "sale_detail_table", "hourly_dau_today_vs_yesterday", "dau_day_repair"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, small_dir, duck_small, name):
+    job, sql = JOBS[name]
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+    try:
+        assert compare(job(spark, small_dir), duck_small, sql) == []
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
