@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from martflow.operators.activity import first_launch_per_day, first_seen
 from martflow.operators.logs import launches_of, line_rejects, routed_lines, typed_actions, typed_launches
+from martflow.plans.logs import collect_and_route_logs
 from martflow.sources.streams import LOG_LINE_SCHEMA
+from martflow.sources.tables import read_log_lines
 
 UTC = dt.timezone.utc
 
@@ -97,3 +99,25 @@ def test_repeated_lines_count_once_but_resent_lines_count_again(spark):
     rows = [(1, "2020-08-19 09:00:00", body), (1, "2020-08-19 09:00:00", body),
             (2, "2020-08-19 09:00:00", body)]
     assert typed_launches(lines_df(spark, rows)).count() == 2
+
+
+def test_routed_lines_round_trip_on_the_small_tables(spark, small_dir):
+    epoch = dt.datetime(1970, 1, 1, tzinfo=UTC)
+    originals = {r.line_id: (r.body, r.received_at) for r in read_log_lines(spark, small_dir).collect()}
+    routed = collect_and_route_logs(spark, small_dir).collect()
+    assert len(routed) == len({r.line_id for r in routed})
+    for r in routed:
+        body, received = originals[r.line_id]
+        expected = json.loads(body)
+        moment = received if received.tzinfo else received.replace(tzinfo=UTC)
+        expected["ts"] = (moment - epoch) // dt.timedelta(milliseconds=1)
+        assert json.loads(r.value) == expected
+        assert r.topic == ("startup" if "startup" in body else "event")
+    kept = {r.line_id for r in routed}
+    for line_id, (body, _) in originals.items():
+        if line_id not in kept:
+            try:
+                parsed = json.loads(body)
+            except ValueError:
+                continue
+            assert not isinstance(parsed, dict)
