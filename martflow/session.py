@@ -38,6 +38,10 @@ def build_session(master: str | None = None, app_name: str = "martflow",
     return builder.getOrCreate()
 
 
+# Intermediate tables written by this process, so that it can remove exactly those.
+_WRITTEN: list[str] = []
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
@@ -72,4 +76,21 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{work_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    _WRITTEN.append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def release_materialized(spark: SparkSession) -> int:
+    """Remove the intermediate tables this process wrote with :func:`materialize`.
+
+    Call it once the jobs that read them have written their output.  Only
+    folders created by this process are removed; returns how many.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _WRITTEN:
+        path = jvm.org.apache.hadoop.fs.Path(_WRITTEN.pop())
+        if path.getFileSystem(conf).delete(path, True):
+            removed += 1
+    return removed

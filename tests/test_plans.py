@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from martflow.operators.joins import broadcast_if_small
 from martflow.plans import alerts, dashboard, logs, orders, sales, search
+from martflow.session import materialize, release_materialized, work_dir
 from martflow.sources.tables import read_log_lines, spread_small_input
 
 JOBS = [logs.typed_startup_logs, logs.typed_event_logs, logs.log_line_rejects, logs.device_day_activity,
@@ -69,3 +72,14 @@ def test_single_split_input_is_spread_and_large_input_is_not(spark, small_dir, c
     assert "hashpartitioning(line_id" in plan_text(lines, capsys)
     many = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
     assert spread_small_input(many, "id") is many
+
+
+def test_release_removes_only_written_intermediates(spark, tmp_path):
+    kept = tmp_path / "kept"
+    spark.range(3).write.parquet(str(kept))
+    table = materialize(spark.range(5))
+    assert table.count() == 5
+    folder = os.path.join(work_dir(spark).replace("file:", ""), "tables")
+    assert os.listdir(folder)
+    assert release_materialized(spark) >= 1
+    assert os.listdir(folder) == [] and kept.exists()
