@@ -99,3 +99,19 @@ def read_provinces(spark: SparkSession, base: str) -> DataFrame:
 
 def read_search_requests(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, SEARCH_REQUESTS)
+
+
+def read_archive(spark: SparkSession, path: str, day: str | None = None) -> DataFrame:
+    """Log lines back from the collector's daily text archive (one stamped JSON object per line).
+
+    The archive is partitioned by ``dt``, so a day filter reads one folder.
+    The receive time comes back from the stamped ``ts``; the line id is a
+    hash of the text, which is stable across reads (two copies of the same
+    text share it, which first-launch and distinct counts do not mind).
+    """
+    archive = spark.read.text(path)
+    if day is not None:
+        archive = archive.where(F.col("dt") == F.lit(day))
+    ts = F.get_json_object("value", "$.ts").try_cast("bigint")
+    return archive.select(F.xxhash64("value").alias("line_id"), F.lit(None).cast("string").alias("host"),
+                          F.timestamp_millis(ts).alias("received_at"), F.col("value").alias("body"))

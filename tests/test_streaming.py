@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from martflow.operators.activity import dau_table, first_launch_per_day
 from martflow.operators.alerts import action_panes, coupon_alerts
 from martflow.operators.changes import masked_orders
-from martflow.operators.logs import actions_of, launches_of
+from martflow.operators.logs import actions_of, launches_of, routed_lines
 from martflow.plans.sales import sale_detail_table
 from martflow.sinks.tables import append_version, compact, compacted_through, read_latest, upsert
 from martflow.sources.streams import LOG_LINE_SCHEMA, stream_change_entries, stream_log_lines
+from martflow.sources.tables import read_archive
 from martflow.streaming.pipelines import (ORDER_VERSION, SALE_VERSION, alert_stream, dau_columns, order_columns, run_alerts,
-                                          run_dau, run_dau_appending, run_orders, run_orders_appending,
-                                          run_sales)
+                                          run_collector, run_dau, run_dau_appending, run_orders,
+                                          run_orders_appending, run_sales)
 
 
 def write_slices(source: str, folder: str, order_by: str, parts: int, first: int = 0, last: int | None = None):
@@ -177,3 +178,21 @@ def test_compaction_marker_hides_folded_versions(spark, tmp_path):
     append_version(spark.createDataFrame([("c", 3, "d2")], schema), path, 2, "dt")
     got = read_latest(spark, path, spark.createDataFrame([], schema).schema, ["k"], ["v"])
     assert sorted(tuple(r) for r in got.collect()) == [("a", 2, "d1"), ("b", 1, "d1"), ("c", 3, "d2")]
+
+
+def test_archive_replays_into_the_same_daily_active_devices(spark, small_dir, tmp_path):
+    source = os.path.join(small_dir, "log_lines.parquet")
+    inbox = str(tmp_path / "in")
+    write_slices(source, inbox, "line_id", 2)
+    out = str(tmp_path / "collected")
+    run_collector(stream_log_lines(spark, inbox), out, str(tmp_path / "checkpoint"), once=True).awaitTermination()
+    replayed = spark.read.text(f"{out}/archive/batch=*").count()
+    lines = spark.read.parquet(source)
+    assert replayed == routed_lines(lines).count()
+    archive = read_archive(spark, f"{out}/archive/batch=0")
+    from_archive = dau_table(first_launch_per_day(launches_of(archive))).drop("line_id")
+    from_lines = dau_table(first_launch_per_day(launches_of(lines))).drop("line_id")
+    assert spark_rows(from_archive) == spark_rows(from_lines)
+    day = from_lines.agg(F.min("logDate")).first()[0]
+    one_day = dau_table(first_launch_per_day(launches_of(read_archive(spark, f"{out}/archive/batch=0", day))))
+    assert spark_rows(one_day) == spark_rows(from_lines.where(F.col("logDate") == day))
