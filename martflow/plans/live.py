@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from martflow.operators.activity import DAU_COLUMNS, first_launch_per_day
 from martflow.operators.logs import launches_of, line_rejects
-from martflow.session import work_dir
+from martflow.session import track_scratch, work_dir
 from martflow.sinks.tables import path_exists, publish_partitions
 from martflow.sources.streams import stream_change_entries, stream_log_lines
 from martflow.sources.tables import CHANGE_ENTRIES, LOG_LINES, read_log_lines, table_path
@@ -28,7 +28,7 @@ HOURLY_ORDERS_SCHEMA = "create_hour string, orders bigint, order_amount double,
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new folder name under the shared work folder for one pipeline run."""
-    return f"{work_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return track_scratch(f"{work_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}")
 
 
 def live_hourly_dau(spark: SparkSession, base: str) -> DataFrame:

@@ -27,43 +27,56 @@ METRICS = ("dau", "order_amount")
 DAY_PARTITION = "_day"
 
 
+def _resolve(day) -> str:
+    """``day`` as ``yyyy-MM-dd`` text; None means today in UTC, the dashboard's default."""
+    if day is None:
+        return dt.datetime.now(dt.timezone.utc).date().isoformat()
+    return str(day)
+
+
 def _day_before(day) -> str:
     """The day before ``day`` (``yyyy-MM-dd`` text or a date) as text."""
     return (dt.date.fromisoformat(str(day)) - dt.timedelta(days=1)).isoformat()
 
 
-def dau_total(dau: DataFrame, day: str) -> DataFrame:
+def dau_total(dau: DataFrame, day: str | None = None) -> DataFrame:
     """Active devices of ``day`` (one row, ``dau``); 0 for a day without launches."""
+    day = _resolve(day)
     return dau.where(F.col("logDate") == F.lit(day)).agg(F.count("*").alias("dau"))
 
 
-def dau_by_hour(dau: DataFrame, day: str) -> DataFrame:
+def dau_by_hour(dau: DataFrame, day: str | None = None) -> DataFrame:
     """Devices by the hour of their first launch of ``day``; hours without any are absent."""
+    day = _resolve(day)
     return (dau.where(F.col("logDate") == F.lit(day))
             .groupBy(F.col("logHour").alias("hour")).agg(F.count("*").alias("value")))
 
 
-def new_devices(dau: DataFrame, day: str) -> DataFrame:
+def new_devices(dau: DataFrame, day: str | None = None) -> DataFrame:
     """Devices whose first active day is ``day`` (one row, ``new_mid``)."""
+    day = _resolve(day)
     firsts = dau.where(F.col("logDate") <= F.lit(day)).groupBy("mid").agg(F.min("logDate").alias("first"))
     return firsts.agg(F.count_if(F.col("first") == F.lit(day)).alias("new_mid"))
 
 
-def order_amount_total(orders: DataFrame, day: str) -> DataFrame:
+def order_amount_total(orders: DataFrame, day: str | None = None) -> DataFrame:
     """Amount ordered on ``day`` whatever the status (one row, decimal); 0 for an empty day."""
+    day = _resolve(day)
     return (orders.where(F.col("create_date") == F.lit(day))
             .agg(F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(38,2)").alias("order_amount")))
 
 
-def order_amount_by_hour(orders: DataFrame, day: str) -> DataFrame:
+def order_amount_by_hour(orders: DataFrame, day: str | None = None) -> DataFrame:
     """Amount ordered per creation hour of ``day``; hours without orders are absent."""
+    day = _resolve(day)
     return (orders.where(F.col("create_date") == F.lit(day))
             .groupBy(F.col("create_hour").alias("hour"))
             .agg(F.coalesce(F.sum("total_amount"), F.lit(0)).cast("double").alias("value")))
 
 
-def totals_for_day(dau: DataFrame, orders: DataFrame, day: str) -> DataFrame:
-    """The three headline rows of ``day``: id, name and value as text."""
+def totals_for_day(dau: DataFrame, orders: DataFrame, day: str | None = None) -> DataFrame:
+    """The three headline rows of ``day`` (default today): id, name and value as text."""
+    day = _resolve(day)
     names = dict(TOTAL_LABELS)
     parts = [dau_total(dau, day), new_devices(dau, day), order_amount_total(orders, day)]
     rows = [part.select(F.lit(key).alias("id"), F.lit(names[key]).alias("name"),
@@ -72,13 +85,13 @@ def totals_for_day(dau: DataFrame, orders: DataFrame, day: str) -> DataFrame:
     return rows[0].unionByName(rows[1]).unionByName(rows[2])
 
 
-def today_vs_yesterday(metric: str, dau: DataFrame, orders: DataFrame, day: str) -> DataFrame:
+def today_vs_yesterday(metric: str, dau: DataFrame, orders: DataFrame, day: str | None = None) -> DataFrame:
     """All 24 hours of ``day`` with the metric's value and the same hour's value the day before.
 
     ``metric`` is ``dau`` (devices by hour of first launch) or
     ``order_amount``; any other name raises ``ValueError``.
     """
-    day = str(day)
+    day = _resolve(day)
     if metric == "dau":
         today, before, kind = dau_by_hour(dau, day), dau_by_hour(dau, _day_before(day)), "bigint"
     elif metric == "order_amount":

@@ -80,8 +80,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def track_scratch(path: str) -> str:
+    """Record a folder this process created in the work folder, for :func:`release_materialized`."""
+    _WRITTEN.append(path)
+    return path
+
+
 def release_materialized(spark: SparkSession) -> int:
-    """Remove the intermediate tables this process wrote with :func:`materialize`.
+    """Remove the intermediate tables and scratch folders this process wrote in the work folder.
 
     Call it once the jobs that read them have written their output.  Only
     folders created by this process are removed; returns how many.

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from martflow.plans.reads import (dau_by_hour, new_devices, order_amount_total, search_index, search_sales,
-                                  today_vs_yesterday, totals_for_day, write_sale_index)
+from martflow.plans.reads import (dau_by_hour, dau_total, new_devices, order_amount_total, search_index,
+                                  search_sales, today_vs_yesterday, totals_for_day, write_sale_index)
 from martflow.plans.sales import DEFAULT_AS_OF, sale_detail_table
 
 DAU = "mid string, uid string, logDate string, logHour string"
@@ -70,3 +71,10 @@ def test_index_search_equals_table_search(spark, small_dir, tmp_path):
         assert got.detail_ids == want.detail_ids
         assert [d.asDict() for d in got.detail] == [{k: d[k] for k in got.detail[0].asDict()} for d in want.detail] \
             if got.detail else want.detail == []
+
+
+def test_reads_default_to_today_in_utc(spark):
+    today = dt.datetime.now(dt.timezone.utc).date().isoformat()
+    dau = spark.createDataFrame([("m1", "u1", today, "08"), ("m2", "u2", "2000-01-01", "08")], DAU)
+    assert dau_total(dau).first().dau == 1
+    assert [r.hour for r in dau_by_hour(dau).collect()] == ["08"]
