@@ -136,3 +136,37 @@ def change_messages(changes: DataFrame) -> DataFrame:
     value = F.to_json(F.map_from_entries(F.col("row.after")), {"ignoreNullFields": "false"})
     return (exploded.select("entry_id", "row_index", "topic", "arrived_at", value.alias("value"))
             .distinct())
+
+
+def status_images(changes: DataFrame) -> DataFrame:
+    """Order id and status of every INSERT and UPDATE after-image of the order table, with its version.
+
+    Copies of an entry need no removal: the latest image per order is the
+    same whichever copy is kept.
+    """
+    changed = changes.where((F.col("database") == F.lit(SHOP)) & (F.col("table_name") == F.lit(ORDER_TABLE))
+                            & (F.col("entry_type") == F.lit("ROWDATA"))
+                            & F.col("event_type").isin("INSERT", "UPDATE"))
+    exploded = changed.select("entry_id", "arrived_at", F.posexplode("rows").alias("row_index", "row"))
+    images = exploded.select("entry_id", "row_index", "arrived_at",
+                             image_value(F.col("row.after"), "id").alias("id"),
+                             image_value(F.col("row.after"), "order_status").alias("order_status"))
+    return images.where(F.col("id").isNotNull() & (F.col("id") != F.lit("")))
+
+
+def order_status_amounts(changes: DataFrame) -> DataFrame:
+    """Per order day and current status: orders and the amount ordered.
+
+    The current status is that of the order's latest insert or update image
+    (arrival, then entry, then row); the day and amount come from the order
+    table.  Unlike the order table, which keeps the status at insert, this
+    shows how much of a day's ordered amount was later paid or cancelled.
+    """
+    orders = masked_orders(changes).select("id", "create_date", "order_status", "total_amount")
+    latest = (status_images(changes).groupBy("id")
+              .agg(F.max_by("order_status", F.struct("arrived_at", "entry_id", "row_index")).alias("_status")))
+    joined = orders.join(latest, "id", "left")
+    status = F.coalesce(F.col("_status"), F.col("order_status"))
+    return (joined.groupBy(F.col("create_date").alias("dt"), status.alias("order_status"))
+            .agg(F.count("*").alias("orders"),
+                 F.coalesce(F.sum("total_amount"), F.lit(0)).cast("double").alias("order_amount")))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.operators.changes import change_messages, masked_orders, order_rejects, typed_lines
+from martflow.operators.changes import (change_messages, masked_orders, order_rejects, order_status_amounts,
+                                        typed_lines)
 from martflow.operators.joins import broadcast_if_small
 from martflow.sources.tables import read_change_entries, read_provinces
 
@@ -42,6 +43,11 @@ def hourly_order_amount(spark: SparkSession, base: str) -> DataFrame:
     return hourly_order_totals(masked_order_table(spark, base))
 
 
+def order_amounts_by_status(spark: SparkSession, base: str) -> DataFrame:
+    """Per order day and current status (after later updates): orders and amount ordered."""
+    return order_status_amounts(read_change_entries(spark, base))
+
+
 def sales_by_province(spark: SparkSession, base: str) -> DataFrame:
     """Per day and province: orders, amount and the amount's band of width 100.
 
@@ -136,3 +142,20 @@ SELECT create_date AS dt, pid AS province_id, province_name, count(*) AS orders,
        (floor(coalesce(sum(total_amount), 0) / 100) * 100)::BIGINT AS band
 FROM keyed GROUP BY create_date, pid, province_name
 """
+
+ORDER_AMOUNTS_BY_STATUS_SQL = "WITH " + IMAGES_SQL + """,
+status_imgs AS (
+  SELECT e.entry_id, e.arrived_at, u.i AS row_index,
+         list_filter(e.rows[u.i + 1].after, lambda x: x.name = 'id')[1].value AS id,
+         list_filter(e.rows[u.i + 1].after, lambda x: x.name = 'order_status')[1].value AS order_status
+  FROM entries e CROSS JOIN unnest(range(len(e.rows))) AS u(i)
+  WHERE e.database = 'shop' AND e.entry_type = 'ROWDATA' AND e.event_type IN ('INSERT', 'UPDATE')
+    AND e.table_name = 'order_info'),
+latest_status AS (
+  SELECT id, order_status FROM status_imgs WHERE id IS NOT NULL AND id <> ''
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY arrived_at DESC, entry_id DESC, row_index DESC) = 1)
+SELECT o.create_date AS dt, coalesce(s.order_status, o.order_status) AS order_status, count(*) AS orders,
+       coalesce(sum(o.total_amount), 0)::DOUBLE AS order_amount
+FROM orders o LEFT JOIN latest_status s ON s.id = o.id
+GROUP BY 1, 2
+"""

@@ -51,6 +51,7 @@ JOBS = {
     "sales_missing_buyer": (sales.sales_missing_buyer, sales.SALES_MISSING_BUYER_SQL),
     "dau_day_repair": (logs.dau_day_repair, logs.DAU_DAY_REPAIR_SQL),
     "sale_search_page_rows": (search.sale_search_page_rows, search.SALE_SEARCH_PAGE_ROWS_SQL),
+    "order_amounts_by_status": (orders.order_amounts_by_status, orders.ORDER_AMOUNTS_BY_STATUS_SQL),
 }
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 
-from martflow.operators.changes import accepted_orders, change_messages, line_images, masked_orders
+from martflow.operators.changes import (accepted_orders, change_messages, line_images, masked_orders,
+                                        order_status_amounts)
 from martflow.operators.sales import add_buyers, pair_orders_and_lines, sale_rows, sales_without_buyer
 from martflow.sources.streams import CHANGE_ENTRY_SCHEMA
 
@@ -97,3 +98,14 @@ def test_redelivered_order_gives_one_sale_row(spark):
                entry(2, "order_info", [order("1")], 5), entry(3, "order_detail", [line("11", "1")], 10)]
     _, sales = _sales(spark, entries)
     assert [r.doc_id for r in sales.collect()] == ["1:11"]
+
+
+def test_amounts_follow_the_latest_status(spark):
+    paid = image(id="1", order_status="1003")
+    entries = [entry(1, "order_info", [order("1")], 0),
+               entry(2, "order_info", [paid], 60, event="UPDATE"),
+               entry(2, "order_info", [paid], 60, event="UPDATE"),
+               entry(3, "order_info", [order("2", amount="10.00")], 0)]
+    got = {(r.dt, r.order_status): (r.orders, r.order_amount)
+           for r in order_status_amounts(changes_df(spark, entries)).collect()}
+    assert got == {("2020-08-19", "1003"): (1, 484.0), ("2020-08-19", "1001"): (1, 10.0)}
