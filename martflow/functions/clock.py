@@ -36,17 +36,34 @@ def utc_hour(ms) -> Column:
     return F.lpad(hour.cast("string"), 2, "0")
 
 
+def local_wall_clock(ms, tz: str) -> Column:
+    """Epoch milliseconds as the wall-clock time of zone ``tz`` (a timestamp without zone).
+
+    Built from integer arithmetic and ``convert_timezone`` on zone-less
+    timestamps, so the result does not depend on the session time zone.
+    """
+    c = _col(ms)
+    day = F.date_from_unix_date(F.floor(c / F.lit(MS_PER_DAY)).cast("int"))
+    in_day = F.pmod(c, F.lit(MS_PER_DAY))
+    utc = F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day),
+                               F.floor(in_day / F.lit(MS_PER_HOUR)).cast("int"),
+                               F.floor(F.pmod(in_day, F.lit(MS_PER_HOUR)) / F.lit(MS_PER_MINUTE)).cast("int"),
+                               (F.pmod(in_day, F.lit(MS_PER_MINUTE)) / F.lit(1000)).cast("decimal(16,6)"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
+
+
 def zoned_date(ms, tz: str) -> Column:
-    """Epoch milliseconds to the day in zone ``tz`` (for sessions that report in local time)."""
+    """Epoch milliseconds to the day in zone ``tz`` (for reports in the shop's local time)."""
     if tz == "UTC":
         return utc_date(ms)
-    return F.date_format(F.from_utc_timestamp(F.timestamp_millis(_col(ms)), tz), "yyyy-MM-dd")
+    return F.date_format(local_wall_clock(ms, tz), "yyyy-MM-dd")
 
 
 def zoned_hour(ms, tz: str) -> Column:
+    """Epoch milliseconds to the zero-padded hour ``HH`` in zone ``tz``."""
     if tz == "UTC":
         return utc_hour(ms)
-    return F.date_format(F.from_utc_timestamp(F.timestamp_millis(_col(ms)), tz), "HH")
+    return F.date_format(local_wall_clock(ms, tz), "HH")
 
 
 def previous_day(day) -> Column:

@@ -11,12 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martflow.functions.clock import zoned_date, zoned_hour
 from martflow.operators.activity import dau_table, first_launch_per_day, first_seen
 from martflow.operators.activity import device_day_activity as device_day_counts
 from martflow.operators.logs import (actions_of, launches_of, line_rejects, misrouted_lines, routed_lines,
                                      typed_actions, typed_launches)
 from martflow.sources.tables import read_log_lines
 
+# The shop's own time zone, for reports by local day.
+SHOP_TIME_ZONE = "Asia/Shanghai"
+
 # Relative error target of the distinct-count sketches (HyperLogLog++); the
 # estimates are promised within 5%, which is five standard errors at 1%.
 APPROX_RSD = 0.01
@@ -70,6 +74,18 @@ def dau_day_repair(spark: SparkSession, base: str, day: str = "2025-06-15") -> D
     return dau_table(first_launch_per_day(launches_of(day_lines))).where(F.col("logDate") == F.lit(day))
 
 
+def dau_by_local_day(spark: SparkSession, base: str, tz: str = SHOP_TIME_ZONE) -> DataFrame:
+    """Active devices by the local day and hour (zone ``tz``) of their first launch of that local day.
+
+    The same first-launch rule as the daily-active-device table, with days
+    and hours taken in the shop's zone, so a local evening is not split
+    across two UTC days.
+    """
+    launches = launches_of(read_log_lines(spark, base))
+    local = launches.withColumn("logDate", zoned_date("ts", tz)).withColumn("logHour", zoned_hour("ts", tz))
+    return first_launch_per_day(local).groupBy("logDate", "logHour").agg(F.count("*").alias("dau"))
+
+
 def device_first_seen(spark: SparkSession, base: str) -> DataFrame:
     """Per device, the UTC day and time of its first launch ever."""
     return first_seen(first_launches(spark, base))
@@ -200,3 +216,15 @@ FROM typed GROUP BY logDate, mid
 LIVE_HOURLY_DAU_SQL = DAU_SQL + """
 SELECT logDate, logHour, count(*) AS dau FROM dau GROUP BY logDate, logHour
 """
+
+# Devices by local day and hour in the shop's zone, which keeps UTC+8 all year.
+DAU_BY_LOCAL_DAY_SQL = ("WITH " + LINES_SQL + """,
+launches AS (
+  SELECT line_id, json_extract_string(obj, '$.mid') AS mid, ts,
+         strftime(epoch_ms(ts + 28800000), '%Y-%m-%d') AS local_date,
+         strftime(epoch_ms(ts + 28800000), '%H') AS local_hour
+  FROM checked WHERE is_launch AND has_mid),
+firsts AS (
+  SELECT * FROM launches QUALIFY row_number() OVER (PARTITION BY local_date, mid ORDER BY ts, line_id) = 1)
+SELECT local_date AS "logDate", local_hour AS "logHour", count(*) AS dau FROM firsts GROUP BY 1, 2
+""")

@@ -30,9 +30,17 @@ def test_utc_day_and_hour(spark):
 
 
 def test_zoned_day_and_hour(spark):
-    values = [1597766400000]
-    assert _apply(spark, values, "bigint", lambda c: zoned_date(c, "Asia/Shanghai")) == ["2020-08-19"]
-    assert _apply(spark, values, "bigint", lambda c: zoned_hour(c, "Asia/Shanghai")) == ["00"]
+    # Midnight of the 19th in UTC+8; 07:00 UTC on 2024-03-10 is the first hour of New York summer time.
+    values = [1597766400000, 1710054000000, 0]
+    for session_zone in ("UTC", "America/Los_Angeles", "Asia/Shanghai"):
+        spark.conf.set("spark.sql.session.timeZone", session_zone)
+        try:
+            assert _apply(spark, values, "bigint", lambda c: zoned_date(c, "Asia/Shanghai")) == [
+                "2020-08-19", "2024-03-10", "1970-01-01"]
+            assert _apply(spark, values, "bigint", lambda c: zoned_hour(c, "Asia/Shanghai")) == ["00", "15", "08"]
+            assert _apply(spark, values, "bigint", lambda c: zoned_hour(c, "America/New_York")) == ["12", "03", "19"]
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
 def test_previous_day_crosses_month_and_leap_day(spark):

@@ -52,6 +52,7 @@ JOBS = {
     "dau_day_repair": (logs.dau_day_repair, logs.DAU_DAY_REPAIR_SQL),
     "sale_search_page_rows": (search.sale_search_page_rows, search.SALE_SEARCH_PAGE_ROWS_SQL),
     "order_amounts_by_status": (orders.order_amounts_by_status, orders.ORDER_AMOUNTS_BY_STATUS_SQL),
+    "dau_by_local_day": (logs.dau_by_local_day, logs.DAU_BY_LOCAL_DAY_SQL),
 }
 
 
@@ -74,8 +75,9 @@ def test_daily_active_devices_hourly_counts_match_sql(spark, small_dir, duck_sma
     assert compare(hourly, duck_small, logs.LIVE_HOURLY_DAU_SQL) == []
 
 
-@pytest.mark.parametrize("name", ["daily_active_device_table", "masked_order_table", "coupon_abuse_alerts",
-                                  "sale_detail_table", "hourly_dau_today_vs_yesterday", "dau_day_repair"])
+@pytest.mark.parametrize("name", ["daily_active_device_table", "dau_by_local_day", "masked_order_table",
+                                  "coupon_abuse_alerts", "sale_detail_table", "hourly_dau_today_vs_yesterday",
+                                  "dau_day_repair"])
 def test_results_do_not_depend_on_the_session_time_zone(spark, small_dir, duck_small, name):
     job, sql = JOBS[name]
     spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
