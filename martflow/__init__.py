@@ -11,8 +11,9 @@ Layout:
 * ``functions``  - column expressions (time slicing, masking, ages, tokens).
 * ``sources``    - table readers and stream readers.
 * ``operators``  - DataFrame -> DataFrame building blocks.
-* ``plans``      - the named jobs, each ``(spark, base_dir, ...) -> DataFrame``.
-* ``sinks``      - keyed upserts and partition replacement on Parquet.
+* ``plans``      - the named jobs, each ``(spark, base_dir, ...) -> DataFrame``;
+  ``plans.reads`` holds the dashboard's one-day reads and the sale search index.
+* ``sinks``      - keyed upserts, versioned appends and partition replacement on Parquet.
 * ``streaming``  - continuous pipelines with checkpoints.
 """
 
