@@ -16,6 +16,8 @@ SIMILARITY = 80  # per cent
 COORDINATES = 24
 # Two sets that are just 80% alike agree in fewer coordinates 4 times in 100,000.
 MATCHES = 11
+# Bits of the parity sketch, which tells how many shingles two sets do not share.
+PARITY_BITS = 2048
 
 
 def shingle_sets(texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -41,7 +43,9 @@ def shingle_sets(texts, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(docs: DataFrame, size: int) -> DataFrame:
-    """Per document: n_shingles, ``same`` (equal for equal shingle sets) and ``sig``, the smallest hashes of the set."""
+    """Per document: n_shingles, ``same`` (equal for equal shingle sets), ``sig``, the set's smallest hash by each
+    of several orders, and ``odd``, whose bits tell if an odd number of shingles fell on them.
+    """
     def sign(batches):
         for batch in batches:
             for rows in slices(batch):
@@ -55,14 +59,19 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
                         sig[some, k] = (least >> np.uint64(32)).astype(np.uint32).view(np.int32)
                     for k in range(2):
                         same[some, k] = np.add.reduceat(mix(value, k + 1), first[some])
+                place = np.repeat(np.arange(len(rows)) * PARITY_BITS, np.diff(first)) + (
+                    mix(value, 3) % np.uint64(PARITY_BITS)).astype(np.int64)
+                odd = np.packbits(np.bincount(place, minlength=len(rows) * PARITY_BITS) % 2 == 1).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), pa.array(np.diff(first).astype(np.int64)),
                      pa.array([s.tobytes() for s in same], pa.binary()),
                      pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * COORDINATES),
-                                              pa.array(sig.ravel()))], ["doc_id", "n_shingles", "same", "sig"])
+                                              pa.array(sig.ravel())),
+                     pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * (PARITY_BITS // 64)),
+                                              pa.array(odd))], ["doc_id", "n_shingles", "same", "sig", "odd"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        sign, "doc_id bigint, n_shingles bigint, same binary, sig array<int>")
+        sign, "doc_id bigint, n_shingles bigint, same binary, sig array<int>, odd array<bigint>")
 
 
 def _sets(docs: DataFrame, size: int) -> DataFrame:
@@ -79,11 +88,22 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _agree(a: str, b: str) -> Column:
-    """Could the two signed sets be similar enough, by their sizes and their signatures?"""
-    sizes = (F.least(f"{a}.n_shingles", f"{b}.n_shingles") * 100
-             >= F.greatest(f"{a}.n_shingles", f"{b}.n_shingles") * SIMILARITY)
+    """Could the two signed sets be similar enough, by their sizes, signatures and parity sketches?
+
+    Sets that are 80% alike differ in a ninth of their summed sizes.  So many shingles
+    leave an odd number on ``mean`` of the sketch's bits; 5 standard deviations more
+    are let through.
+    """
+    sizes = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
     same = [(F.col(f"{a}.sig")[k] == F.col(f"{b}.sig")[k]).cast("int") for k in range(COORDINATES)]
-    return sizes & (sum(same[1:], same[0]) >= MATCHES)
+    odd = [F.bit_count(F.col(f"{a}.odd")[k].bitwiseXOR(F.col(f"{b}.odd")[k])) for k in range(PARITY_BITS // 64)]
+    differ = (sizes[0] + sizes[1]) * ((100 - SIMILARITY) / (100 + SIMILARITY))
+    m = float(PARITY_BITS)
+    mean = m / 2 * (1 - F.pow(F.lit(1 - 2 / m), differ))
+    variance = (m / 4 + m * (m - 1) / 4 * F.pow(F.lit(1 - 4 / m), differ)
+                - m * m / 4 * F.pow(F.lit(1 - 2 / m), 2 * differ))
+    return ((F.least(*sizes) * 100 >= F.greatest(*sizes) * SIMILARITY) & (sum(same[1:], same[0]) >= MATCHES)
+            & (sum(odd[1:], odd[0]) <= mean + 5 * F.sqrt(F.greatest(variance, F.lit(0.0))) + 2))
 
 
 def _confirm(pairs: DataFrame, docs: DataFrame, size: int) -> DataFrame:
@@ -107,10 +127,11 @@ def near_copies(docs: DataFrame, size: int = 5) -> DataFrame:
     checked on their full sets.
 
     Big groups never turn into all their pairs.  Equal sets stand for one document.
-    Then every document is compared with the first of a posting list it shares.
-    What that links forms classes; only lists that still hold several classes are
-    gone through again, and there only documents outside the list's largest class
-    are compared with the rest.  Every other link lies within a class already.
+    Then every document is compared with the first document of the posting lists it
+    is in, the one it meets most often.  What that links forms classes; only lists
+    that still hold several classes are gone through again, and there only documents
+    outside the list's largest class are compared with those of other classes.
+    Every other link lies within a class already.
 
     Returns doc_id, n_shingles and component_id, the smallest doc_id of the group.
     Null, empty and blank texts have no shingles and stay alone.  Rows that repeat a
@@ -118,23 +139,23 @@ def near_copies(docs: DataFrame, size: int = 5) -> DataFrame:
     """
     signed = materialize(signatures(docs, size))
     filled = signed.where("n_shingles > 0")
-    kinds = materialize(filled.groupBy("same").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
-                                                   F.first("sig").alias("sig")))
+    kinds = materialize(filled.groupBy("same").agg(F.min_by(F.struct("doc_id", "n_shingles", "sig", "odd"), "doc_id")
+                                                   .alias("d")).select("same", "d.*"))
     posts = kinds.select("doc_id", F.posexplode("sig").alias("k", "value"))
-    common = posts.groupBy("k", "value").agg(F.count("*").alias("n"))
-    rarest = F.slice(F.array_sort(F.collect_list(F.struct("n", "k", "value"))), 1, COORDINATES - MATCHES + 1)
-    lists = materialize(posts.join(common, ["k", "value"]).groupBy("doc_id").agg(rarest.alias("posts"))
-                        .select("doc_id", F.inline("posts")).where("n > 1").select("k", "value", "doc_id"))
+    common = posts.groupBy("k", "value").agg(F.count("*").alias("n")).where("n > 1")
+    rarest = F.slice(F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "k", "value"))),
+                     1, COORDINATES - MATCHES + 1)
+    lists = materialize(posts.join(common, ["k", "value"], "left").groupBy("doc_id").agg(rarest.alias("posts"))
+                        .select("doc_id", F.inline("posts")).where("n > 1").drop("n"))
+    sign = kinds.select("doc_id", F.struct("n_shingles", "sig", "odd").alias("s"))
 
-    sign = kinds.select("doc_id", F.struct("n_shingles", "sig").alias("s"))
     first = lists.groupBy("k", "value").agg(F.min("doc_id").alias("v"))
-    leads = (lists.join(first, ["k", "value"]).where("doc_id <> v").select(F.col("doc_id").alias("u"), "v").distinct()
-             .join(sign.toDF("u", "us"), "u").join(sign.toDF("v", "vs"), "v").where(_agree("us", "vs")))
-    links = materialize(_confirm(leads.groupBy("u").agg(F.min("v").alias("v")), docs, size))
+    leads = (lists.join(first, ["k", "value"]).where("doc_id <> v").groupBy(F.col("doc_id").alias("u"), "v")
+             .agg(F.count("*").alias("n")).groupBy("u").agg(F.max_by("v", F.struct("n", -F.col("v"))).alias("v"))
+             .join(sign.toDF("u", "us"), "u").join(sign.toDF("v", "vs"), "v").where(_agree("us", "vs")).select("u", "v"))
+    classes = materialize(connected_components(_confirm(leads, docs, size)).toDF("doc_id", "class"))
 
-    classes = materialize(connected_components(links))
-    listed = lists.join(classes.toDF("doc_id", "class"), "doc_id", "left").withColumn(
-        "class", F.coalesce("class", "doc_id"))
+    listed = lists.join(classes, "doc_id", "left").withColumn("class", F.coalesce("class", "doc_id"))
     sizes = listed.groupBy("k", "value", "class").agg(F.count("*").alias("n"))
     mixed = sizes.groupBy("k", "value").agg(F.max(F.struct("n", "class"))["class"].alias("largest"),
                                             F.count("*").alias("classes")).where("classes > 1").drop("classes")
@@ -142,15 +163,16 @@ def near_copies(docs: DataFrame, size: int = 5) -> DataFrame:
     a, b = open_.where("class <> largest").alias("a"), open_.alias("b")
     crossing = (a.join(b, (F.col("a.k") == F.col("b.k")) & (F.col("a.value") == F.col("b.value"))
                        & (F.col("a.class") != F.col("b.class")) & _agree("a.s", "b.s"))
-                .select(F.greatest("a.doc_id", "b.doc_id").alias("u"), F.least("a.doc_id", "b.doc_id").alias("v"))
-                .distinct())
-    links = links.unionByName(_confirm(crossing, docs, size))
-
-    groups = connected_components(links).toDF("first", "component_id")
-    firsts = kinds.select("same", F.col("doc_id").alias("first")).join(groups, "first", "left")
-    return signed.join(firsts, "same", "left").select(
-        "doc_id", "n_shingles",
-        F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "first")).otherwise(F.col("doc_id")).alias("component_id"))
+                .select(F.col("a.doc_id").alias("u"), F.col("b.doc_id").alias("v")).distinct())
+    class_of = kinds.select("doc_id").join(classes, "doc_id", "left").withColumn("class", F.coalesce("class", "doc_id"))
+    joined = connected_components(_confirm(crossing, docs, size).join(class_of.toDF("u", "a"), "u")
+                                  .join(class_of.toDF("v", "b"), "v").select("a", "b"))
+
+    groups = (kinds.select("same", "doc_id").join(class_of, "doc_id").join(joined.toDF("class", "all"), "class", "left")
+              .select("same", F.coalesce("all", "class").alias("group")))
+    return signed.select("doc_id", "n_shingles", "same").join(groups, "same", "left").select(
+        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("group")).otherwise(F.col("doc_id"))
+        .alias("component_id"))
 
 
 def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:
