@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.llm.tally import with_totals
+from martflow.llm.tally import pack, unpack, with_totals
 from martflow.llm.words import WORD_BASE, Words, mix, slices
 from martflow.session import materialize
 from martflow.sources.tables import read_table
@@ -46,21 +46,21 @@ def token_counts(docs: DataFrame) -> DataFrame:
 
     def finish(rows, totals):
         _, _, first = _tokens(rows.column("text"))
-        half = first[-1]
-        lists = [pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(part))
-                 for part in (totals[:half], totals[half:])]
-        return pa.table([rows.column("doc_id"), rows.column("learn"), *lists], ["doc_id", "learn", "words", "pairs"])
+        packed = [pa.array([pack(own) for own in np.split(part, first[1:-1])], pa.binary())
+                  for part in np.split(totals, 2)]
+        return pa.table([rows.column("doc_id"), rows.column("learn"), pa.array(np.diff(first)), *packed],
+                        ["doc_id", "learn", "n_tokens", "words", "pairs"])
 
     return with_totals(docs, keys, finish,
-                       "doc_id bigint, learn boolean, words array<bigint>, pairs array<bigint>", width=6)
+                       "doc_id bigint, learn boolean, n_tokens bigint, words binary, pairs binary", width=6)
 
 
 def _flat(rows) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Counts of the tokens, of their pairs and of the tokens before them, and the texts' first tokens."""
-    words, pairs = (rows.column(c).combine_chunks() if isinstance(rows, pa.Table) else rows.column(c)
-                    for c in ("words", "pairs"))
-    word, pair = words.flatten().to_numpy(), pairs.flatten().to_numpy()
-    offsets = np.asarray(words.offsets) - np.asarray(words.offsets)[0]
+    sizes = rows.column("n_tokens").to_pylist()
+    word, pair = (np.concatenate([unpack(raw, n) for raw, n in zip(rows.column(c).to_pylist(), sizes)])
+                  for c in ("words", "pairs"))
+    offsets = np.concatenate(([0], np.cumsum(sizes)))
     before = np.roll(word, 1)
     return word, pair, before, offsets
 
@@ -72,7 +72,7 @@ def _level(count: np.ndarray) -> np.ndarray:
 
 def _cells(batches):
     for batch in batches:
-        for rows in slices(batch, "words", 1 << 19):
+        for rows in slices(batch, "words"):
             rows = rows.filter(rows.column("learn"))
             if not rows.num_rows:
                 continue
@@ -96,7 +96,7 @@ def learn_weights(counts: DataFrame) -> tuple[int, int, np.ndarray]:
     bucket and the two frequencies in steps of a quarter doubling.  Its size
     depends on the range of the frequencies, not on the number of texts.
     """
-    cells = (counts.select("learn", "words", "pairs")
+    cells = (counts.select("learn", "n_tokens", "words", "pairs")
              .mapInArrow(_cells, "level bigint, after bigint, alone bigint, n bigint, types double")
              .groupBy("level", "after", "alone").agg(F.sum("n").alias("n"), F.sum("types").alias("types")).toPandas())
     n, types = int(cells["n"].sum()), round(cells["types"].sum())
@@ -128,7 +128,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
 
     def score(batches):
         for batch in batches:
-            for rows in slices(batch, "words", 1 << 19):
+            for rows in slices(batch, "words"):
                 word, pair, before, offsets = _flat(rows)
                 w = weights[_level(before)]
                 p = w[:, 0] * pair / np.maximum(before, 1) + w[:, 1] * word / max(n, 1) + w[:, 2] / (types + 1)

@@ -37,12 +37,18 @@ def _grouped(keys: Keys, shares: int, width: int):
     return order, starts, share[starts], value[starts], new
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    return numbers.astype(np.min_scalar_type(int(numbers.max()))).tobytes()
+def pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers in as few bytes each as the largest needs, all lowest bytes first, which compresses well."""
+    if not len(numbers):
+        return b""
+    kind = np.min_scalar_type(int(numbers.max()))
+    return numbers.astype(kind).view(np.uint8).reshape(len(numbers), kind.itemsize).T.tobytes()
 
 
-def _unpack(raw: bytes, n: int) -> np.ndarray:
-    return np.frombuffer(raw, f"<u{len(raw) // n}").astype(np.int64)
+def unpack(raw: bytes, n: int) -> np.ndarray:
+    if not n:
+        return np.zeros(0, np.int64)
+    return np.frombuffer(raw, np.uint8).reshape(-1, n).T.copy().view(f"<u{len(raw) // n}").ravel().astype(np.int64)
 
 
 def with_totals(docs: DataFrame, keys: Callable[[pa.Table], Keys],
@@ -70,8 +76,8 @@ def with_totals(docs: DataFrame, keys: Callable[[pa.Table], Keys],
             to, cuts = np.unique(share, return_index=True)
             for s, a, b in zip(to.tolist(), cuts, [*cuts[1:], len(share)]):
                 out["share"].append(s)
-                out["keys"].append(raw[a:b].tobytes())
-                out["n"].append(_pack(n[a:b]))
+                out["keys"].append(raw[a:b].T.tobytes())
+                out["n"].append(pack(n[a:b]))
             out["chunk"] = [rows.column("chunk")[0].as_py()] * len(to)
         return pa.table(out, schema=pa.schema([("chunk", pa.int64()), ("share", pa.int64()),
                                                ("keys", pa.binary()), ("n", pa.binary())]))
@@ -80,15 +86,15 @@ def with_totals(docs: DataFrame, keys: Callable[[pa.Table], Keys],
         raws = sent.column("keys").to_pylist()
         lengths = [len(r) // width for r in raws]
         value = np.zeros((sum(lengths), 8), np.uint8)
-        value[:, :width] = np.frombuffer(b"".join(raws), np.uint8).reshape(-1, width)
+        value[:, :width] = np.concatenate([np.frombuffer(r, np.uint8).reshape(width, -1).T for r in raws])
         value = value.view("<u8").ravel()
-        n = np.concatenate([_unpack(r, k) for r, k in zip(sent.column("n").to_pylist(), lengths)])
+        n = np.concatenate([unpack(r, k) for r, k in zip(sent.column("n").to_pylist(), lengths)])
         order = np.argsort(value)
         ranked = value[order]
         starts = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1])))
         sums = np.add.reduceat(n[order], starts)
         n[order] = np.repeat(sums, np.diff([*starts, len(n)]))
-        answers = [_pack(part) for part in np.split(n, np.cumsum(lengths)[:-1])]
+        answers = [pack(part) for part in np.split(n, np.cumsum(lengths)[:-1])]
         return pa.table({"chunk": sent.column("chunk"), "share": sent.column("share"),
                          "n_keys": pa.array(lengths, pa.int64()), "totals": pa.array(answers, pa.binary())})
 
@@ -98,7 +104,7 @@ def with_totals(docs: DataFrame, keys: Callable[[pa.Table], Keys],
         if len(totals):
             order, _, _, _, new = _grouped(found, shares, width)
             answers = answers.sort_by("share")
-            sums = np.concatenate([_unpack(r, k) for r, k in zip(answers.column("totals").to_pylist(),
+            sums = np.concatenate([unpack(r, k) for r, k in zip(answers.column("totals").to_pylist(),
                                                                  answers.column("n_keys").to_pylist())])
             totals[order] = sums[np.cumsum(new) - 1]
         return finish(rows, totals)

@@ -46,10 +46,8 @@ def text_buffer(texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(table, column: str = "text", limit: int = SLICE_BYTES) -> Iterator:
-    """Consecutive parts of a batch with about ``limit`` bytes or list items in ``column`` each, to bound memory."""
-    values = table.column(column)
-    length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    sizes = pc.fill_null(length(values), 0).to_numpy(zero_copy_only=False)
+    """Consecutive parts of a batch with about ``limit`` bytes in ``column`` each, to bound memory."""
+    sizes = pc.fill_null(pc.binary_length(table.column(column)), 0).to_numpy(zero_copy_only=False)
     part = np.cumsum(sizes, dtype=np.int64) // limit
     cuts = np.flatnonzero(np.diff(part)) + 1
     for start, stop in zip([0, *cuts], [*cuts, len(part)]):
