@@ -16,6 +16,8 @@ SIMILARITY = 80  # per cent
 COORDINATES = 24
 # Two sets that are just 80% alike agree in fewer coordinates 4 times in 100,000.
 MATCHES = 11
+# How many documents of a posting list stand in turn for its largest class.
+LEADERS = 3
 # Bits of the parity sketch, which tells how many shingles two sets do not share.
 PARITY_BITS = 2048
 
@@ -117,6 +119,13 @@ def _confirm(pairs: DataFrame, docs: DataFrame, size: int) -> DataFrame:
                       ).select("u", "v")
 
 
+def _merge(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """Join the classes (doc_id, class) that linked documents belong to; a class is named by its smallest doc_id."""
+    between = (links.join(classes.toDF("u", "a"), "u").join(classes.toDF("v", "b"), "v").select("a", "b"))
+    joined = connected_components(between).toDF("class", "all")
+    return materialize(classes.join(joined, "class", "left").select("doc_id", F.coalesce("all", "class").alias("class")))
+
+
 def near_copies(docs: DataFrame, size: int = 5) -> DataFrame:
     """Group documents whose sets of word ``size``-grams are alike to 80% or more, directly or through others.
 
@@ -127,10 +136,10 @@ def near_copies(docs: DataFrame, size: int = 5) -> DataFrame:
     checked on their full sets.
 
     Big groups never turn into all their pairs.  Equal sets stand for one document.
-    Then every document is compared with the first document of the posting lists it
-    is in, the one it meets most often.  What that links forms classes; only lists
-    that still hold several classes are gone through again, and there only documents
-    outside the list's largest class are compared with those of other classes.
+    Then every document is compared with one document of its posting lists' largest
+    classes, the one it meets most often, and what that links joins classes.  After
+    ``LEADERS`` turns only lists that still hold several classes are gone through, and
+    there only documents outside the largest class are compared with other classes.
     Every other link lies within a class already.
 
     Returns doc_id, n_shingles and component_id, the smallest doc_id of the group.
@@ -149,27 +158,36 @@ def near_copies(docs: DataFrame, size: int = 5) -> DataFrame:
                         .select("doc_id", F.inline("posts")).where("n > 1").drop("n"))
     sign = kinds.select("doc_id", F.struct("n_shingles", "sig", "odd").alias("s"))
 
-    first = lists.groupBy("k", "value").agg(F.min("doc_id").alias("v"))
-    leads = (lists.join(first, ["k", "value"]).where("doc_id <> v").groupBy(F.col("doc_id").alias("u"), "v")
-             .agg(F.count("*").alias("n")).groupBy("u").agg(F.max_by("v", F.struct("n", -F.col("v"))).alias("v"))
-             .join(sign.toDF("u", "us"), "u").join(sign.toDF("v", "vs"), "v").where(_agree("us", "vs")).select("u", "v"))
-    classes = materialize(connected_components(_confirm(leads, docs, size)).toDF("doc_id", "class"))
-
-    listed = lists.join(classes, "doc_id", "left").withColumn("class", F.coalesce("class", "doc_id"))
+    classes = kinds.select("doc_id", F.col("doc_id").alias("class"))
+
+    for turn in range(LEADERS):
+        leaders = (lists.join(classes, "doc_id").groupBy("k", "value", "class")
+                   .agg(F.count("*").alias("n"), F.min_by("doc_id", F.xxhash64("doc_id", F.lit(turn))).alias("v"))
+                   .groupBy("k", "value").agg(F.max(F.struct("n", "class", "v")).alias("top"), F.count("*").alias("classes"))
+                   .where("classes > 1").select("k", "value", F.col("top.class").alias("led"), F.col("top.v").alias("v")))
+        leads = (lists.join(classes, "doc_id").join(leaders, ["k", "value"]).where("class <> led")
+                 .groupBy(F.col("doc_id").alias("u"), "v").agg(F.count("*").alias("n"))
+                 .groupBy("u").agg(F.max_by("v", F.struct("n", -F.col("v"))).alias("v"))
+                 .join(sign.toDF("u", "us"), "u").join(sign.toDF("v", "vs"), "v").where(_agree("us", "vs"))
+                 .select("u", "v"))
+        classes = _merge(classes, _confirm(leads, docs, size))
+
+    listed = lists.join(classes, "doc_id")
     sizes = listed.groupBy("k", "value", "class").agg(F.count("*").alias("n"))
     mixed = sizes.groupBy("k", "value").agg(F.max(F.struct("n", "class"))["class"].alias("largest"),
                                             F.count("*").alias("classes")).where("classes > 1").drop("classes")
-    open_ = materialize(listed.join(mixed, ["k", "value"]).join(sign, "doc_id"))
-    a, b = open_.where("class <> largest").alias("a"), open_.alias("b")
+    # Sets that are 80% alike differ in size by a quarter at most, so by one band.
+    band = F.floor(F.log(1.25, F.col("s.n_shingles")) + 1e-9)
+    open_ = materialize(listed.join(mixed, ["k", "value"]).join(sign, "doc_id").withColumn("band", band))
+    a = open_.where("class <> largest").withColumn("band", F.explode(F.sequence(F.col("band") - 1, F.col("band") + 1)))
+    a, b = a.alias("a"), open_.alias("b")
     crossing = (a.join(b, (F.col("a.k") == F.col("b.k")) & (F.col("a.value") == F.col("b.value"))
+                       & (F.col("a.band") == F.col("b.band"))
                        & (F.col("a.class") != F.col("b.class")) & _agree("a.s", "b.s"))
                 .select(F.col("a.doc_id").alias("u"), F.col("b.doc_id").alias("v")).distinct())
-    class_of = kinds.select("doc_id").join(classes, "doc_id", "left").withColumn("class", F.coalesce("class", "doc_id"))
-    joined = connected_components(_confirm(crossing, docs, size).join(class_of.toDF("u", "a"), "u")
-                                  .join(class_of.toDF("v", "b"), "v").select("a", "b"))
+    classes = _merge(classes, _confirm(crossing, docs, size))
 
-    groups = (kinds.select("same", "doc_id").join(class_of, "doc_id").join(joined.toDF("class", "all"), "class", "left")
-              .select("same", F.coalesce("all", "class").alias("group")))
+    groups = kinds.select("same", "doc_id").join(classes, "doc_id").select("same", F.col("class").alias("group"))
     return signed.select("doc_id", "n_shingles", "same").join(groups, "same", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("group")).otherwise(F.col("doc_id"))
         .alias("component_id"))
