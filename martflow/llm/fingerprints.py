@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.operators.ranking import row_number_within
+from martflow.session import materialize
 from martflow.sources.tables import read_table
 
 SAMPLES = 32
@@ -83,8 +84,9 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     edited = docs.join(tails, "doc_id").withColumn(
         "edited", F.concat(F.expr("substring(text, 1, int(n_chars) - cut)"), "tail"))
     prints = fingerprints(edited, ["text", "edited"])
-    found = edited.select("doc_id", "next_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256")).join(prints, "doc_id")
-    following = prints.select(F.col("doc_id").alias("next_id"), F.col("text").alias("next"))
+    found = materialize(edited.select("doc_id", "next_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"))
+                        .join(prints, "doc_id"))
+    following = found.select(F.col("doc_id").alias("next_id"), F.col("text").alias("next"))
     return found.join(following, "next_id").select(
         "doc_id", "n_chars", "edited_sha256", as_text(F.col("text")).alias("fingerprint"),
         as_text(F.col("edited")).alias("edited_fingerprint"),
