@@ -90,7 +90,7 @@ class Index:
             quick = np.zeros(1 << FILTER_BITS, bool)
             quick[value >> np.uint64(64 - FILTER_BITS)] = True
             self.pieces[size] = value[order], item[order], at[order], quick
-        self.buckets = [bucket_keys(own[None])[0] for own in self.items]
+        self.buckets = [bucket_keys(own[None])[0] if len(own) else None for own in self.items]
 
     def search(self, texts) -> list[tuple[int, int, int, int, int]]:
         """Row, item id, edits, first word and end word of the best match of each item in each text."""
