@@ -10,9 +10,13 @@ OBJECT_START = r"^[ \t\r\n]*\{"
 
 
 def parse_body(body) -> Column:
-    """Parse JSON text into a variant; malformed text gives null."""
+    """Parse JSON text into a variant; malformed text and text after the first value give null.
+
+    The parser stops after one value, so the text is read as the only item of a list.
+    """
     c = F.col(body) if isinstance(body, str) else body
-    return F.try_parse_json(c)
+    items = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+    return F.when(F.try_variant_get(items, "$[1]", "variant").isNull(), F.try_variant_get(items, "$[0]", "variant"))
 
 
 def is_object(body, parsed) -> Column:

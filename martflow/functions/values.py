@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
+PLAIN_DECIMAL = r"^-?[0-9]+([.][0-9]+)?$"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
@@ -15,12 +16,13 @@ def _col(c) -> Column:
 
 
 def to_amount(text) -> Column:
-    """Money text to ``decimal(18,2)``; null, empty and unparseable text (a thousands comma) give null."""
-    return _col(text).try_cast(MONEY)
+    """Money text to ``decimal(18,2)``; null, empty and unparseable text (a thousands comma, an exponent, blanks) give null."""
+    return F.when(_col(text).rlike(PLAIN_DECIMAL), _col(text).try_cast(MONEY))
 
 
 def to_double(text) -> Column:
-    return _col(text).try_cast("double")
+    """Plain decimal text as a double; anything else, ``NaN`` included, gives null."""
+    return F.when(_col(text).rlike(PLAIN_DECIMAL), _col(text).try_cast("double"))
 
 
 def whole_number(text) -> Column:

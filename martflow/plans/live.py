@@ -14,10 +14,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martflow.functions.clock import epoch_millis, utc_date
 from martflow.operators.activity import DAU_COLUMNS, first_launch_per_day
 from martflow.operators.logs import launches_of, line_rejects
 from martflow.session import track_scratch, work_dir
-from martflow.sinks.tables import path_exists, publish_partitions
+from martflow.sinks.tables import path_exists
 from martflow.sources.streams import stream_change_entries, stream_log_lines
 from martflow.sources.tables import CHANGE_ENTRIES, LOG_LINES, read_log_lines, table_path
 from martflow.streaming.pipelines import run_dau, run_orders
@@ -57,8 +58,8 @@ def live_hourly_order_amount(spark: SparkSession, base: str) -> DataFrame:
 def repair_dau_day(spark: SparkSession, base: str, table: str, day: str) -> DataFrame:
     """Rebuild day ``day`` of the daily-active-device table at ``table`` from the log lines.
 
-    Only that day's partition is replaced, in one dynamic partition overwrite;
-    the other days are untouched.  Returns the rows written.
+    Only that day's partition is replaced; the other days are untouched.  A day
+    without launches becomes empty.  Returns the rows written.
     """
     lines = read_log_lines(spark, base)
     start = F.timestamp_seconds(F.unix_date(F.to_date(F.lit(day))).cast("bigint") * F.lit(86400))
@@ -66,12 +67,12 @@ def repair_dau_day(spark: SparkSession, base: str, table: str, day: str) -> Data
                             & (F.col("received_at") < start + F.expr("INTERVAL 1 DAY")))
     rows = (first_launch_per_day(launches_of(day_lines)).where(F.col("logDate") == F.lit(day))
             .select(*DAU_COLUMNS, "line_id"))
-    publish_partitions(rows, table, "logDate")
+    rows.drop("logDate").write.mode("overwrite").parquet(f"{table.rstrip('/')}/logDate={day}")
     return rows.select(*DAU_COLUMNS)
 
 
 def write_line_rejects(spark: SparkSession, base: str, path: str) -> None:
     """Write the log-line quarantine partitioned by the UTC day of ``received_at``."""
     rejects = line_rejects(read_log_lines(spark, base))
-    dated = rejects.withColumn("dt", F.date_format(F.to_utc_timestamp("received_at", "UTC"), "yyyy-MM-dd"))
+    dated = rejects.withColumn("dt", utc_date(epoch_millis("received_at")))
     dated.write.mode("overwrite").partitionBy("dt").parquet(path)

@@ -21,9 +21,9 @@ from martflow.sources.tables import read_log_lines
 # The shop's own time zone, for reports by local day.
 SHOP_TIME_ZONE = "Asia/Shanghai"
 
-# Relative error target of the distinct-count sketches (HyperLogLog++); the
-# estimates are promised within 5%, which is five standard errors at 1%.
-APPROX_RSD = 0.01
+# Binary logarithm of a distinct-count sketch's registers: a standard error of
+# 0.8%.  Small counts are exact, and estimates are promised within 5%.
+SKETCH_SIZE = 14
 
 
 def typed_startup_logs(spark: SparkSession, base: str) -> DataFrame:
@@ -97,18 +97,18 @@ def device_day_activity(spark: SparkSession, base: str) -> DataFrame:
     return device_day_counts(typed_launches(lines), typed_actions(lines))
 
 
-def approx_dau_by_day(spark: SparkSession, base: str, rsd: float = APPROX_RSD) -> DataFrame:
-    """Estimated distinct launching devices per day (HyperLogLog++ sketch per day).
+def approx_dau_by_day(spark: SparkSession, base: str, size: int = SKETCH_SIZE) -> DataFrame:
+    """Estimated distinct launching devices per day (HyperLogLog sketch per day).
 
     A sketch ignores repeats, so copies of a line need not be removed first;
     that saves a shuffle of every typed launch.
     """
     launches = launches_of(read_log_lines(spark, base))
     return (launches.groupBy("logDate")
-            .agg(F.approx_count_distinct("mid", rsd).cast("double").alias("devices_estimate")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("mid", size)).cast("double").alias("devices_estimate")))
 
 
-def approx_active_accounts_by_hour(spark: SparkSession, base: str, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_active_accounts_by_hour(spark: SparkSession, base: str, size: int = SKETCH_SIZE) -> DataFrame:
     """Estimated distinct accounts per day and hour over launches and actions.
 
     Copies of a line are not removed first: the sketch ignores repeats.
@@ -118,7 +118,7 @@ def approx_active_accounts_by_hour(spark: SparkSession, base: str, rsd: float =
             .unionByName(actions_of(lines).select("logDate", "logHour", "uid")))
     return (both.where(F.col("uid").isNotNull() & (F.col("uid") != F.lit("")))
             .groupBy("logDate", "logHour")
-            .agg(F.approx_count_distinct("uid", rsd).cast("double").alias("accounts_estimate")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("uid", size)).cast("double").alias("accounts_estimate")))
 
 
 # --- the same results in plain SQL (DuckDB) ---------------------------------

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from martflow.operators.changes import (change_messages, masked_orders, order_rejects, order_status_amounts,
                                         typed_lines)
-from martflow.operators.joins import broadcast_if_small
 from martflow.sources.tables import read_change_entries, read_provinces
 
 
@@ -59,7 +58,7 @@ def sales_by_province(spark: SparkSession, base: str) -> DataFrame:
     provinces = read_provinces(spark, base).select(F.col("id").alias("province_key"),
                                                     F.col("name").alias("province_name"))
     keyed = orders.withColumn("province_key", F.col("province_id").try_cast("bigint"))
-    joined = keyed.join(broadcast_if_small(provinces), "province_key", "left")
+    joined = keyed.join(provinces, "province_key", "left")
     amount = F.coalesce(F.sum("total_amount"), F.lit(0))
     known_id = F.when(F.col("province_name").isNotNull(), F.col("province_key"))
     return (joined.groupBy(F.col("create_date").alias("dt"), known_id.alias("province_id"), "province_name")

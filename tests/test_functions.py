@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions.clock import previous_day, utc_date, utc_hour, zoned_date, zoned_hour
 from martflow.functions.masking import mask_name, mask_phone
+from martflow.functions.records import is_object, parse_body
 from martflow.functions.text import query_tokens, tokenize
 from martflow.functions.values import age_years, is_valid_datetime, to_amount, valid_date
 
@@ -61,9 +62,9 @@ def test_mask_phone(spark):
 
 
 def test_to_amount(spark):
-    values = ["484.00", "12", "", None, "1,234.50", "abc", " 7.5 "]
+    values = ["484.00", "12", "", None, "1,234.50", "abc", " 7.5 ", "1e3", "NaN"]
     got = _apply(spark, values, "string", to_amount)
-    assert got[:6] == [decimal.Decimal("484.00"), decimal.Decimal("12.00"), None, None, None, None]
+    assert got == [decimal.Decimal("484.00"), decimal.Decimal("12.00"), None, None, None, None, None, None, None]
 
 
 def test_valid_dates_and_datetimes(spark):
@@ -88,3 +89,10 @@ def test_tokenize_han_and_latin(spark):
 def test_query_tokens_are_sorted_and_distinct(spark):
     assert _apply(spark, ["手机小米", "  red Red ", None, "   "], "string", query_tokens) == [
         ["小", "手", "机", "米"], ["red"], [], []]
+
+
+def test_bodies_with_text_after_the_object_are_not_objects(spark):
+    # Deliberately damaged log bodies, made up for the test.
+    values = ['{"mid":"m1"}', '{"mid":"m1"} trailing', '{"mid":"m4"}{"a":1}', '{"a":1},{"b":2}', "[1]", "7", "", None, ' {"a":[1,2]} ']
+    assert _apply(spark, values, "string", lambda c: is_object(c, parse_body(c))) == [
+        True, False, False, False, False, False, False, False, True]

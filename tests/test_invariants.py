@@ -63,7 +63,7 @@ def test_estimated_devices_within_five_percent(spark, medium_dir):
     estimated = {r.logDate: r.devices_estimate for r in logs.approx_dau_by_day(spark, medium_dir).collect()}
     assert estimated.keys() == exact.keys()
     for day, n in exact.items():
-        assert abs(estimated[day] - n) <= 0.05 * n + 1
+        assert abs(estimated[day] - n) <= 0.05 * n
 
 
 def test_estimated_accounts_within_five_percent(spark, medium_dir):
@@ -75,4 +75,4 @@ def test_estimated_accounts_within_five_percent(spark, medium_dir):
                  for r in logs.approx_active_accounts_by_hour(spark, medium_dir).collect()}
     assert estimated.keys() == exact.keys()
     for key, n in exact.items():
-        assert abs(estimated[key] - n) <= 0.05 * n + 1
+        assert abs(estimated[key] - n) <= 0.05 * n

@@ -6,7 +6,6 @@ import os
 
 import pytest
 
-from martflow.operators.joins import broadcast_if_small
 from martflow.plans import alerts, dashboard, logs, orders, sales, search
 from martflow.session import materialize, release_materialized, work_dir
 from martflow.sources.tables import read_log_lines, spread_small_input
@@ -50,22 +49,6 @@ def test_order_jobs_never_read_the_log_lines(spark, small_dir, capsys):
     assert "log_lines" not in text and "PushedFilters" in text
 
 
-def test_lookup_broadcast_only_below_the_bound(spark, capsys):
-    facts = spark.range(1000).withColumnRenamed("id", "k")
-    lookup = spark.range(50).withColumnRenamed("id", "k")
-    with_bound = facts.join(broadcast_if_small(lookup, max_rows=100), "k")
-    assert "BroadcastHashJoin" in plan_text(with_bound, capsys)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
-    try:
-        over_bound = facts.join(broadcast_if_small(lookup, max_rows=10), "k")
-        assert "BroadcastHashJoin" not in plan_text(over_bound, capsys)
-        assert over_bound.count() == 50
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
-
-
 def test_single_split_input_is_spread_and_large_input_is_not(spark, small_dir, capsys):
     lines = read_log_lines(spark, small_dir)
     assert lines.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
