@@ -18,8 +18,15 @@ COORDINATES = 24
 MATCHES = 11
 # How many documents of a posting list stand in turn for its largest class.
 LEADERS = 3
+# Documents in crowded lists are posted again under so many groups of so many coordinates each.
+# Two sets that are just 80% alike share none of these groups 5 times in a million.
+GROUPS, GROUP_SIZE = 40, 6
 # Bits of the parity sketch, which tells how many shingles two sets do not share.
 PARITY_BITS = 2048
+# A signature in brief: 9 bits of each coordinate in a lane of 10, six lanes to a long.
+LANES, LANE_BITS = 6, 10
+ONES = sum((2 ** (LANE_BITS - 1) - 1) << LANE_BITS * i for i in range(LANES))
+TOPS = sum(2 ** (LANE_BITS - 1) << LANE_BITS * i for i in range(LANES))
 
 
 def shingle_sets(texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -46,7 +53,8 @@ def shingle_sets(texts, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def signatures(docs: DataFrame, size: int) -> DataFrame:
     """Per document: n_shingles, ``same`` (equal for equal shingle sets), ``sig``, the set's smallest hash by each
-    of several orders, and ``odd``, whose bits tell if an odd number of shingles fell on them.
+    of several orders, ``brief``, a few bits of each of these packed together, and ``odd``, whose bits tell if an
+    odd number of shingles fell on them.
     """
     def sign(batches):
         for batch in batches:
@@ -64,16 +72,20 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
                 place = np.repeat(np.arange(len(rows)) * PARITY_BITS, np.diff(first)) + (
                     mix(value, 3) % np.uint64(PARITY_BITS)).astype(np.int64)
                 odd = np.packbits(np.bincount(place, minlength=len(rows) * PARITY_BITS) % 2 == 1).view(np.int64)
+                lanes = (sig & (2 ** (LANE_BITS - 1) - 1)).astype(np.int64).reshape(len(rows), -1, LANES)
+                brief = (lanes << (LANE_BITS * np.arange(LANES))).sum(axis=2)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), pa.array(np.diff(first).astype(np.int64)),
                      pa.array([s.tobytes() for s in same], pa.binary()),
                      pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * COORDINATES),
                                               pa.array(sig.ravel())),
+                     pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * brief.shape[1]),
+                                              pa.array(brief.ravel())),
                      pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * (PARITY_BITS // 64)),
-                                              pa.array(odd))], ["doc_id", "n_shingles", "same", "sig", "odd"])
+                                              pa.array(odd))], ["doc_id", "n_shingles", "same", "sig", "brief", "odd"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        sign, "doc_id bigint, n_shingles bigint, same binary, sig array<int>, odd array<bigint>")
+        sign, "doc_id bigint, n_shingles bigint, same binary, sig array<int>, brief array<bigint>, odd array<bigint>")
 
 
 def _sets(docs: DataFrame, size: int) -> DataFrame:
@@ -89,23 +101,53 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(cut, "doc_id bigint, shingles array<bigint>")
 
 
+def _grouped_posts(docs: DataFrame, size: int) -> DataFrame:
+    """Each document under groups of signature coordinates: doc_id, value (one hash for the group and its values)."""
+    def post(batches):
+        for batch in batches:
+            for rows in slices(batch):
+                value, first = shingle_sets(rows.column("text"), size)
+                some = np.flatnonzero(np.diff(first))
+                if len(some):
+                    posts = np.zeros((len(some), GROUPS), np.uint64)
+                    for k in range(GROUPS * GROUP_SIZE):
+                        least = np.minimum.reduceat(mix(value, k + 1000), first[some])
+                        posts[:, k // GROUP_SIZE] = mix(posts[:, k // GROUP_SIZE] ^ least, k)
+                    yield pa.RecordBatch.from_arrays(
+                        [rows.column("doc_id").take(pa.array(np.repeat(some, GROUPS))),
+                         pa.array(posts.ravel().view(np.int64))], ["doc_id", "value"])
+
+    return docs.select("doc_id", "text").mapInArrow(post, "doc_id bigint, value bigint")
+
+
+def _mixed(listed: DataFrame, keys: list[str]) -> DataFrame:
+    """The lists (by ``keys``) whose documents are of several classes, with the largest class of each."""
+    return (listed.groupBy(*keys, "class").agg(F.count("*").alias("n"))
+            .groupBy(*keys).agg(F.max(F.struct("n", "class"))["class"].alias("largest"), F.count("*").alias("classes"))
+            .where("classes > 1").drop("classes"))
+
+
 def _agree(a: str, b: str) -> Column:
     """Could the two signed sets be similar enough, by their sizes, signatures and parity sketches?
 
     Sets that are 80% alike differ in a ninth of their summed sizes.  So many shingles
     leave an odd number on ``mean`` of the sketch's bits; 5 standard deviations more
-    are let through.
+    are let through, but never more bits than shingles.  The cheap tests come first.  The sketch is compared by array
+    functions, as its many words written out would make a method too long to compile.
     """
     sizes = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
-    same = [(F.col(f"{a}.sig")[k] == F.col(f"{b}.sig")[k]).cast("int") for k in range(COORDINATES)]
-    odd = [F.bit_count(F.col(f"{a}.odd")[k].bitwiseXOR(F.col(f"{b}.odd")[k])) for k in range(PARITY_BITS // 64)]
+    # Adding all ones to a lane that is not zero carries into its top bit.
+    unlike = [F.bit_count((F.col(f"{a}.brief")[k].bitwiseXOR(F.col(f"{b}.brief")[k]) + F.lit(ONES)).bitwiseAND(F.lit(TOPS)))
+              for k in range(COORDINATES // LANES)]
+    odd = F.aggregate(F.zip_with(f"{a}.odd", f"{b}.odd", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
+                      lambda n, bits: n + bits)
     differ = (sizes[0] + sizes[1]) * ((100 - SIMILARITY) / (100 + SIMILARITY))
     m = float(PARITY_BITS)
     mean = m / 2 * (1 - F.pow(F.lit(1 - 2 / m), differ))
     variance = (m / 4 + m * (m - 1) / 4 * F.pow(F.lit(1 - 4 / m), differ)
                 - m * m / 4 * F.pow(F.lit(1 - 2 / m), 2 * differ))
-    return ((F.least(*sizes) * 100 >= F.greatest(*sizes) * SIMILARITY) & (sum(same[1:], same[0]) >= MATCHES)
-            & (sum(odd[1:], odd[0]) <= mean + 5 * F.sqrt(F.greatest(variance, F.lit(0.0))) + 2))
+    return ((F.least(*sizes) * 100 >= F.greatest(*sizes) * SIMILARITY) & (sum(unlike[1:], unlike[0]) <= COORDINATES - MATCHES)
+            & (odd <= F.least(differ + 1e-6, mean + 5 * F.sqrt(F.greatest(variance, F.lit(0.0))) + 2)))
 
 
 def _confirm(pairs: DataFrame, docs: DataFrame, size: int) -> DataFrame:
@@ -138,9 +180,11 @@ def near_copies(docs: DataFrame, size: int = 5) -> DataFrame:
     Big groups never turn into all their pairs.  Equal sets stand for one document.
     Then every document is compared with one document of its posting lists' largest
     classes, the one it meets most often, and what that links joins classes.  After
-    ``LEADERS`` turns only lists that still hold several classes are gone through, and
-    there only documents outside the largest class are compared with other classes.
-    Every other link lies within a class already.
+    ``LEADERS`` turns only documents of lists that still hold several classes are gone
+    through.  A common passage makes such lists long, so these documents are posted
+    again under groups of coordinates, which only much more similar sets share.  There,
+    documents outside a list's largest class are compared with other classes.  Every
+    other link lies within a class already.
 
     Returns doc_id, n_shingles and component_id, the smallest doc_id of the group.
     Null, empty and blank texts have no shingles and stay alone.  Rows that repeat a
@@ -148,7 +192,7 @@ def near_copies(docs: DataFrame, size: int = 5) -> DataFrame:
     """
     signed = materialize(signatures(docs, size))
     filled = signed.where("n_shingles > 0")
-    kinds = materialize(filled.groupBy("same").agg(F.min_by(F.struct("doc_id", "n_shingles", "sig", "odd"), "doc_id")
+    kinds = materialize(filled.groupBy("same").agg(F.min_by(F.struct("doc_id", "n_shingles", "sig", "brief", "odd"), "doc_id")
                                                    .alias("d")).select("same", "d.*"))
     posts = kinds.select("doc_id", F.posexplode("sig").alias("k", "value"))
     common = posts.groupBy("k", "value").agg(F.count("*").alias("n")).where("n > 1")
@@ -156,7 +200,7 @@ def near_copies(docs: DataFrame, size: int = 5) -> DataFrame:
                      1, COORDINATES - MATCHES + 1)
     lists = materialize(posts.join(common, ["k", "value"], "left").groupBy("doc_id").agg(rarest.alias("posts"))
                         .select("doc_id", F.inline("posts")).where("n > 1").drop("n"))
-    sign = kinds.select("doc_id", F.struct("n_shingles", "sig", "odd").alias("s"))
+    sign = kinds.select("doc_id", F.struct("n_shingles", "brief", "odd").alias("s"))
 
     classes = kinds.select("doc_id", F.col("doc_id").alias("class"))
 
@@ -172,18 +216,13 @@ def near_copies(docs: DataFrame, size: int = 5) -> DataFrame:
                  .select("u", "v"))
         classes = _merge(classes, _confirm(leads, docs, size))
 
-    listed = lists.join(classes, "doc_id")
-    sizes = listed.groupBy("k", "value", "class").agg(F.count("*").alias("n"))
-    mixed = sizes.groupBy("k", "value").agg(F.max(F.struct("n", "class"))["class"].alias("largest"),
-                                            F.count("*").alias("classes")).where("classes > 1").drop("classes")
-    # Sets that are 80% alike differ in size by a quarter at most, so by one band.
-    band = F.floor(F.log(1.25, F.col("s.n_shingles")) + 1e-9)
-    open_ = materialize(listed.join(mixed, ["k", "value"]).join(sign, "doc_id").withColumn("band", band))
-    a = open_.where("class <> largest").withColumn("band", F.explode(F.sequence(F.col("band") - 1, F.col("band") + 1)))
-    a, b = a.alias("a"), open_.alias("b")
-    crossing = (a.join(b, (F.col("a.k") == F.col("b.k")) & (F.col("a.value") == F.col("b.value"))
-                       & (F.col("a.band") == F.col("b.band"))
-                       & (F.col("a.class") != F.col("b.class")) & _agree("a.s", "b.s"))
+    crowded = lists.join(classes, "doc_id").join(_mixed(lists.join(classes, "doc_id"), ["k", "value"]), ["k", "value"])
+    posted = materialize(_grouped_posts(docs.join(crowded.select("doc_id").distinct(), "doc_id", "left_semi"), size)
+                         .join(classes, "doc_id"))
+    open_ = materialize(posted.join(_mixed(posted, ["value"]), "value").join(sign, "doc_id"))
+    a, b = open_.where("class <> largest").alias("a"), open_.alias("b")
+    crossing = (a.join(b, (F.col("a.value") == F.col("b.value")) & (F.col("a.class") != F.col("b.class"))
+                       & _agree("a.s", "b.s"))
                 .select(F.col("a.doc_id").alias("u"), F.col("b.doc_id").alias("v")).distinct())
     classes = _merge(classes, _confirm(crossing, docs, size))
 
