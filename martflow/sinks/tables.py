@@ -13,8 +13,9 @@ dynamic partition overwrite:
   batch: each batch lands in its own folder (idempotent per batch id), readers
   take the latest row per key, and compaction folds the versions.
 
-A key must always fall into the same partition (for example a device-day
-falls into its day), so merging touched partitions is a complete merge.
+Where a key always falls into the same partition (a device-day falls into its
+day), merging touched partitions is a complete merge.  Where it may move (an order
+sent again with another creation day), ``upsert`` is told so with ``moving``.
 """
 
 from __future__ import annotations
@@ -60,30 +61,56 @@ def publish_partitions(df: DataFrame, path: str, partition_col: str) -> None:
      .partitionBy(partition_col).parquet(path))
 
 
+def read_current(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The rows of the table at ``path``; none before the first write."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def _values(df: DataFrame, column: str) -> set:
+    return {r[0] for r in df.select(column).distinct().collect()}
+
+
+def _stage_path(spark: SparkSession, path: str, batch_id: int) -> str:
+    """The staging folder of a batch; batches of another streaming query never share it."""
+    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+    return f"{path.rstrip('/')}/{STAGING}/{query}-{batch_id}"
+
+
+def swap_partitions(rows: DataFrame, path: str, partition_col: str, days, batch_id: int) -> None:
+    """Make ``rows`` the whole content of the partitions ``days``; days without rows become empty.
+
+    ``rows`` may read the table itself: it is staged before anything is replaced, and
+    a replay publishes a finished staging folder again.
+    """
+    spark, stage = rows.sparkSession, _stage_path(rows.sparkSession, path, batch_id)
+    made_stage = not path_exists(spark, f"{stage}/{SUCCESS}")
+    if made_stage:
+        rows.write.mode("overwrite").partitionBy(partition_col).parquet(stage)
+    staged = spark.read.schema(rows.schema).parquet(stage)
+    publish_partitions(staged, path, partition_col)
+    nothing = spark.createDataFrame([], staged.drop(partition_col).schema)
+    for day in set(days) - _values(staged, partition_col):
+        if day is not None and path_exists(spark, f"{path.rstrip('/')}/{partition_col}={day}"):
+            nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={day}")
+    if made_stage:
+        _remove_own(spark, stage)
+
+
 def upsert(batch: DataFrame, path: str, keys, order_cols, partition_col: str, batch_id: int,
-           latest: bool = True) -> None:
+           latest: bool = True, moving: bool = False) -> None:
     """Merge ``batch`` into the keyed table at ``path``, one row per key.
 
     ``order_cols`` rank the rows of a key; the largest wins when ``latest``,
-    else the smallest (for example the earliest launch of a device-day).
+    else the smallest (for example the earliest launch of a device-day).  With
+    ``moving``, a key's rows may name different partitions: the partitions that
+    hold the batch's keys are looked up by a scan of the key columns and merged too.
     """
     spark = batch.sparkSession
-    stage = f"{path.rstrip('/')}/{STAGING}/batch={batch_id}"
-    if not path_exists(spark, f"{stage}/{SUCCESS}"):
-        days = [r[0] for r in batch.select(partition_col).distinct().collect()]
-        merged = batch
-        if days and path_exists(spark, path):
-            current = (spark.read.schema(batch.schema).parquet(path)
-                       .where(F.col(partition_col).isin(days)))
-            merged = current.unionByName(batch)
-        merged = pick_one_per_key(merged, keys, order_cols, latest)
-        merged.write.mode("overwrite").partitionBy(partition_col).parquet(stage)
-        made_stage = True
-    else:
-        made_stage = False
-    publish_partitions(spark.read.schema(batch.schema).parquet(stage), path, partition_col)
-    if made_stage:
-        _remove_own(spark, stage)
+    days, current = _values(batch, partition_col), read_current(spark, path, batch.schema)
+    if moving:
+        days |= _values(current.join(batch.select(*keys).distinct(), list(keys), "left_semi"), partition_col)
+    merged = current.where(F.col(partition_col).isin(list(days))).unionByName(batch)
+    swap_partitions(pick_one_per_key(merged, keys, order_cols, latest), path, partition_col, days, batch_id)
 
 
 def append_version(batch: DataFrame, path: str, batch_id: int, partition_col: str | None = None) -> None:

@@ -15,22 +15,22 @@ the de-duplication across batches and the sinks differ.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
-from martflow.functions.clock import MS_PER_MINUTE, utc_date
+from martflow.functions.clock import MS_PER_MINUTE, epoch_millis, utc_date
 from martflow.operators.activity import DAU_COLUMNS, first_launch_per_day
-from martflow.operators.alerts import CLICK, COUPON, MIN_ACCOUNTS
+from martflow.operators.alerts import CLICK, COUPON, MIN_ACCOUNTS, WINDOW_MS, action_panes, coupon_alerts
 from martflow.operators.changes import (ORDER_COLUMNS, accepted_orders, change_messages, line_images,
                                         mask_orders, order_images)
 from martflow.operators.logs import actions_of, classify_lines, is_launch_text, launches_of, stamp_and_route
 from martflow.operators.sales import SALE_COLUMNS, add_buyers, pair_orders_and_lines, sale_rows
-from martflow.sinks.tables import append_version, compact, publish_partitions, upsert, write_batch
+from martflow.sinks.tables import (append_version, compact, publish_partitions, read_current, swap_partitions, upsert,
+                                   write_batch)
 
 DEFAULT_TRIGGER = "3 seconds"
-# How long a copy of a line or entry may trail the original in the stream.
-COPY_HORIZON = "48 hours"
 DAU_KEYS = ("logDate", "mid")
 DAU_ORDER = ("ts", "line_id")
 ORDER_VERSION = ("_arrived_at", "_entry_id", "_row_index")
@@ -47,12 +47,19 @@ def start(stream: DataFrame, checkpoint: str, on_batch, once: bool = False,
     return writer.start()
 
 
-def _without_copies(stream: DataFrame, key: str, time_col: str, horizon: str = COPY_HORIZON) -> DataFrame:
-    """Drop whole-row copies of ``key`` that arrive within ``horizon`` of the first one.
+def _unseen(batch: DataFrame, key: str, time_col: str, seen: str, batch_id: int) -> DataFrame:
+    """The rows of ``batch`` whose ``key`` no earlier batch had, however late they come.
 
-    State holds only keys younger than the watermark, so it stays bounded.
+    Copies are whole-row copies and share their day, so only the keys stored in
+    ``seen`` for the batch's days are read.  The batch's own keys are stored there too.
     """
-    return stream.withWatermark(time_col, horizon).dropDuplicatesWithinWatermark([key])
+    spark = batch.sparkSession
+    dated = batch.dropDuplicates([key]).withColumn("dt", utc_date(epoch_millis(time_col)))
+    write_batch(dated.select(key, "dt"), seen, batch_id, "dt")
+    stored = spark.read.schema(f"{key} bigint, batch bigint, dt string").parquet(seen)
+    days = [r[0] for r in stored.where(F.col("batch") == batch_id).select("dt").distinct().collect()]
+    earlier = stored.where((F.col("batch") < batch_id) & F.col("dt").isin(days)).select(key)
+    return dated.drop("dt").join(earlier, key, "left_anti")
 
 
 # --- collector ---------------------------------------------------------------
@@ -66,23 +73,24 @@ def run_collector(lines: DataFrame, out: str, checkpoint: str, once: bool = Fals
     ``out/rejects`` (line_id and body of lines that are not JSON objects).
     """
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        routed = stamp_and_route(batch).persist()
+        routed = stamp_and_route(_unseen(batch, "line_id", "received_at", f"{checkpoint}/seen", batch_id)).persist()
         good = routed.where(F.col("is_object"))
         write_batch(good.select("value", "dt"), f"{out}/archive", batch_id, "dt", fmt="text")
         write_batch(good.select("line_id", "ts", "value", "topic"), f"{out}/topics", batch_id, "topic")
         write_batch(routed.where(~F.col("is_object")).select("line_id", "body"), f"{out}/rejects", batch_id)
         routed.unpersist()
 
-    return start(_without_copies(lines, "line_id", "received_at"), checkpoint, on_batch, once, trigger)
+    return start(lines, checkpoint, on_batch, once, trigger)
 
 
 def run_change_router(changes: DataFrame, out: str, checkpoint: str, once: bool = False,
                       trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
     """Publish one flat JSON message per inserted order / order-line row to ``out/topic=<name>``."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(change_messages(batch), out, batch_id, "topic")
+        fresh = _unseen(batch, "entry_id", "arrived_at", f"{checkpoint}/seen", batch_id)
+        write_batch(change_messages(fresh), out, batch_id, "topic")
 
-    return start(_without_copies(changes, "entry_id", "arrived_at"), checkpoint, on_batch, once, trigger)
+    return start(changes, checkpoint, on_batch, once, trigger)
 
 
 # --- daily active devices ----------------------------------------------------
@@ -193,7 +201,7 @@ def run_orders(changes: DataFrame, table: str, rejects: str, checkpoint: str, ho
         versioned = accepted.select("*", F.col("arrived_at").alias("_arrived_at"),
                                     F.col("entry_id").alias("_entry_id"), F.col("row_index").alias("_row_index"))
         masked = mask_orders(versioned, extra=ORDER_VERSION)
-        upsert(masked, table, ["id"], ORDER_VERSION, "create_date", batch_id, latest=True)
+        upsert(masked, table, ["id"], ORDER_VERSION, "create_date", batch_id, latest=True, moving=True)
         write_batch(images.where(F.col("reason").isNotNull())
                     .select("entry_id", "row_index", "id", "create_time", "reason"), rejects, batch_id)
         if hourly:
@@ -235,40 +243,47 @@ def run_orders_appending(changes: DataFrame, table: str, rejects: str, checkpoin
 
 # --- coupon alerts -------------------------------------------------------------
 
-def alert_stream(lines: DataFrame, lateness: str = "10 minutes") -> DataFrame:
-    """Alerts as a stream: sliding windows, the abuse rule, then one alert per device and minute.
+def run_alerts(lines: DataFrame, table: str, checkpoint: str, once: bool = False,
+               trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
+    """Keep the coupon-abuse alerts in ``table`` (partitioned by UTC day) equal to the batch job's.
 
-    Two chained stateful aggregations in append mode; state of a window is
-    dropped once the watermark (event time minus ``lateness``) passes its end.
+    Actions are stored beside the checkpoint.  Each batch judges anew the device-minutes
+    that its actions can change, from all actions stored for them, and replaces their
+    alerts.  So no window waits for later lines, late lines count by their own time,
+    and a late click takes an alert back.
     """
-    actions = (actions_of(lines)
-               .withColumn("event_time", F.timestamp_millis("ts"))
-               .withWatermark("event_time", lateness)
-               .dropDuplicatesWithinWatermark(["line_id"]))
-    is_coupon = F.col("eventId") == F.lit(COUPON)
-    windows = (actions.groupBy(F.window("event_time", "5 minutes", "6 seconds"), "mid")
-               .agg(F.array_sort(F.collect_set(F.when(is_coupon & (F.col("uid") != ""), F.col("uid")))).alias("uids"),
-                    F.array_sort(F.collect_set(F.when(is_coupon, F.col("itemId")))).alias("itemIds"),
-                    F.array_sort(F.collect_list(F.struct("ts", "eventId"))).alias("acts"),
-                    F.coalesce(F.bool_or(F.col("eventId") == F.lit(CLICK)), F.lit(False)).alias("clicked")))
-    flagged = windows.where((F.size("uids") >= MIN_ACCOUNTS) & ~F.col("clicked"))
-    per_minute = (flagged.groupBy(F.window(F.window_time("window"), "1 minute").alias("minute_window"), "mid")
-                  .agg(F.max_by(F.struct(F.col("window.start").alias("start"), "uids", "itemIds", "acts"),
-                                 F.col("window.start")).alias("w")))
-    ts = F.unix_millis(F.col("w.start")) + F.lit(299_999)
-    return per_minute.select(
-        F.concat(F.col("mid"), F.lit(":"), F.floor(ts / MS_PER_MINUTE).cast("bigint").cast("string")).alias("doc_id"),
-        "mid", F.col("w.uids").alias("uids"), F.col("w.itemIds").alias("itemIds"),
-        F.transform("w.acts", lambda a: a["eventId"]).alias("events"), ts.alias("ts"))
-
-
-def run_alerts(lines: DataFrame, table: str, checkpoint: str, lateness: str = "10 minutes",
-               once: bool = False, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
-    """Upsert coupon-abuse alerts by doc_id into ``table`` (partitioned by UTC day)."""
+    stored_at, reach = f"{checkpoint}/actions", WINDOW_MS // MS_PER_MINUTE
+
+    def minute(ts) -> Column:
+        return F.floor(ts / MS_PER_MINUTE).cast("bigint")
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.withColumn("dt", utc_date("ts")), table, ["doc_id"], ["ts"], "dt", batch_id)
+        spark = batch.sparkSession
+        actions = actions_of(batch)
+        write_batch(actions, stored_at, batch_id, "logDate")
+        stored = (spark.read.schema(StructType([*actions.schema, StructField("batch", LongType())])).parquet(stored_at)
+                  .where(F.col("batch") <= batch_id))
+        # An action lies in windows that end up to one window later.
+        touched = (stored.where(F.col("batch") == batch_id)
+                   .select("mid", F.explode(F.sequence(minute(F.col("ts")), minute(F.col("ts") + (WINDOW_MS - 1))))
+                           .alias("minute")).distinct().persist())
+        needed = touched.select("mid", F.explode(F.sequence(F.col("minute") - reach, "minute")).alias("minute")).distinct()
+        action_days = [r[0] for r in needed.select(utc_date(F.col("minute") * MS_PER_MINUTE)).distinct().collect()]
+        alert_days = [r[0] for r in touched.select(utc_date(F.col("minute") * MS_PER_MINUTE)).distinct().collect()]
+        around = (stored.where(F.col("logDate").isin(action_days)).drop("batch").distinct()
+                  .withColumn("minute", minute(F.col("ts"))).join(needed, ["mid", "minute"], "left_semi"))
+        judged = coupon_alerts(action_panes(around)).withColumn("dt", utc_date("ts"))
+        current = read_current(spark, table, judged.schema).where(F.col("dt").isin(alert_days))
+
+        def of_touched(alerts: DataFrame, how: str) -> DataFrame:
+            return (alerts.withColumn("minute", minute(F.col("ts"))).join(touched, ["mid", "minute"], how)
+                    .select(judged.columns))
+
+        swap_partitions(of_touched(current, "left_anti").unionByName(of_touched(judged, "left_semi")), table, "dt",
+                        alert_days, batch_id)
+        touched.unpersist()
 
-    return start(alert_stream(lines, lateness), checkpoint, on_batch, once, trigger)
+    return start(lines, checkpoint, on_batch, once, trigger)
 
 
 def preview_verdicts(lines: DataFrame, checkpoint: str, rows: int = 1000, lateness: str = "10 minutes",

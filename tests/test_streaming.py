@@ -19,12 +19,13 @@ from martflow.operators.activity import dau_table, first_launch_per_day
 from martflow.operators.alerts import action_panes, coupon_alerts
 from martflow.operators.changes import masked_orders
 from martflow.operators.logs import actions_of, launches_of, routed_lines
+from martflow.plans.orders import change_rows_to_topics
 from martflow.plans.sales import sale_detail_table
 from martflow.sinks.tables import append_version, compact, compacted_through, read_latest, upsert
 from martflow.sources.streams import LOG_LINE_SCHEMA, stream_change_entries, stream_log_lines
 from martflow.sources.tables import read_archive
-from martflow.streaming.pipelines import (ORDER_VERSION, SALE_VERSION, alert_stream, dau_columns, order_columns, run_alerts,
-                                          run_collector, run_dau, run_dau_appending, run_orders,
+from martflow.streaming.pipelines import (ORDER_VERSION, SALE_VERSION, dau_columns, order_columns, run_alerts,
+                                          run_change_router, run_collector, run_dau, run_dau_appending, run_orders,
                                           run_orders_appending, run_sales)
 
 
@@ -71,6 +72,15 @@ def test_order_stream_equals_batch(spark, small_dir, tmp_path):
     assert spark_rows(streamed.select(*batch.columns)) == spark_rows(batch)
 
 
+def test_router_keeps_entries_however_late(spark, small_dir, tmp_path):
+    inbox, out = str(tmp_path / "in"), str(tmp_path / "out")
+    write_slices(os.path.join(small_dir, "change_entries.parquet"), inbox, [("arrived_at", "descending")], 3)
+    run_change_router(stream_change_entries(spark, inbox, max_files_per_trigger=1), out, str(tmp_path / "checkpoint"),
+                      once=True).awaitTermination()
+    batch = change_rows_to_topics(spark, small_dir)
+    assert spark_rows(spark.read.parquet(out).select(*batch.columns)) == spark_rows(batch)
+
+
 def test_appending_order_stream_equals_batch(spark, small_dir, tmp_path):
     source = os.path.join(small_dir, "change_entries.parquet")
     inbox = str(tmp_path / "in")
@@ -115,11 +125,13 @@ def _event_line(i, when, mid, uid, event):
 def test_alert_stream_equals_batch(spark, tmp_path):
     start = dt.datetime(2020, 8, 19, 10, 0, tzinfo=UTC)
     burst = [_event_line(i, start + dt.timedelta(seconds=10 * i), "m1", f"u{i}", "coupon") for i in range(4)]
-    # A far-later action on another device moves the watermark past every burst window.
-    closer = [_event_line(100, start + dt.timedelta(hours=2), "m9", "u9", "addCart")]
+    # Made-up lines: the burst comes late, in two parts, and a later click takes back the alerts of another device.
+    other = [_event_line(10 + i, start + dt.timedelta(seconds=i), "m2", f"u{i}", "coupon") for i in range(3)]
+    ahead = [_event_line(100, start + dt.timedelta(days=3), "m9", "u9", "addCart")]
+    click = [_event_line(20, start + dt.timedelta(seconds=1), "m2", "u1", "clickItem")]
     folder = str(tmp_path / "in")
     os.makedirs(folder)
-    for k, rows in enumerate((burst, closer)):
+    for k, rows in enumerate((ahead + other, burst[:2], burst[2:] + click)):
         columns = list(zip(*rows))
         arrays = [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.string()),
                   pa.array(columns[2], pa.timestamp("us", tz="UTC")), pa.array(columns[3], pa.string())]
@@ -129,15 +141,19 @@ def test_alert_stream_equals_batch(spark, tmp_path):
     run_alerts(stream_log_lines(spark, folder, max_files_per_trigger=1), table, str(tmp_path / "checkpoint"),
                once=True).awaitTermination()
     streamed = spark.read.parquet(table).select("doc_id", "mid", "uids", "itemIds", "events", "ts")
-    lines = spark.createDataFrame(burst, LOG_LINE_SCHEMA)
+    lines = spark.createDataFrame(burst + other + ahead + click, LOG_LINE_SCHEMA)
     batch = coupon_alerts(action_panes(actions_of(lines)))
     assert spark_rows(streamed) == spark_rows(batch)
     # Windows holding three of the four coupons end from 10:00:24 to 10:05:06: six minutes.
     assert batch.count() == 6
 
 
-def test_alert_stream_is_a_streaming_plan(spark, small_dir):
-    assert alert_stream(stream_log_lines(spark, os.path.join(small_dir, "log_lines.parquet"))).isStreaming
+def test_upsert_moves_a_key_to_its_new_day(spark, tmp_path):
+    path, schema = str(tmp_path / "table"), "k string, v int, dt string"
+    upsert(spark.createDataFrame([("a", 1, "d1"), ("b", 1, "d2")], schema), path, ["k"], ["v"], "dt", 0, moving=True)
+    upsert(spark.createDataFrame([("a", 2, "d2")], schema), path, ["k"], ["v"], "dt", 1, moving=True)
+    assert spark_rows(spark.read.schema(schema).parquet(path)) == spark_rows(
+        spark.createDataFrame([("a", 2, "d2"), ("b", 1, "d2")], schema))
 
 
 def test_upsert_replay_changes_nothing(spark, tmp_path):
