@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 4 << 20
 SHARE_BYTES = 8 << 20
 
 Keys = tuple[np.ndarray, np.ndarray, np.ndarray]
