@@ -9,58 +9,71 @@ from martflow.session import materialize
 from martflow.sources.tables import read_table
 
 MIN_LINES = 3
+MIN_CHARS = 20
 
 
 def _ranked(suffixes: DataFrame, keys: list[str]) -> DataFrame:
-    """Rank suffixes (doc_id, line) by ``keys``, equal keys alike; suffixes whose keys occur once are done and drop out."""
-    repeated = suffixes.groupBy(*keys).agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    """Rank suffixes (doc_id, line, own, size) by ``keys``, equal keys alike; those whose keys occur once are done and drop out.
+
+    ``again`` tells whether an earlier suffix, by doc_id and line, has the same keys.
+    """
+    at = F.struct("doc_id", "line")
+    repeated = suffixes.groupBy(*keys).agg(F.count("*").alias("n"), F.min(at).alias("first")).where("n > 1").drop("n")
     parts = int(suffixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranks = materialize(repeated.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
                         .withColumn("next_rank", F.monotonically_increasing_id()))
-    return materialize(suffixes.join(ranks, keys).select("doc_id", "line", F.col("next_rank").alias("rank")))
+    return materialize(suffixes.join(ranks, keys).select("doc_id", "line", "own", "size", F.col("next_rank").alias("rank"),
+                                                         (at > F.col("first")).alias("again")))
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
     """The maximal runs of lines to delete from each document: doc_id and ``runs``, an array of start and end.
 
-    Lines get ids, and the suffixes of the line sequences are ranked by prefix
-    doubling: ranks by ``w`` lines and the ranks ``w`` lines further on give ranks by
-    ``2w`` lines.  Doubling ends at ``min_lines``.  Suffixes of equal rank then are the
-    intervals of the suffix array whose common prefix has ``min_lines`` lines or more.
-    All but the first of each interval (by doc_id, then line) are later copies, and
-    their overlapping prefixes join to maximal runs.  Sorting the suffixes any deeper
+    A run counts if it has ``min_lines`` lines or, however few its lines are,
+    ``min_chars`` characters without the blanks around lines.  So a passage on one line
+    counts, and a lone "Yes." or closing bracket does not.
+
+    Lines get ids, and the suffixes of the line sequences are ranked by their first
+    line, then by one line more at a time: a suffix's rank by ``w`` lines and that of the
+    suffix one line further on give its rank by ``w + 1`` lines.  Suffixes of equal
+    rank are the intervals of the suffix array whose common prefix has that many lines.
+    All but the first of each interval (by doc_id, then line) are later copies.  Those
+    prefixes that count join to maximal runs.  Ranking by more than ``min_lines`` lines
     would not change what is covered.
 
     Blank lines are skipped: they neither make nor break a run.  ``start`` and ``end``
     (exclusive) count the document's other lines from 0.  Null and empty texts have no
     lines, and rows that repeat a doc_id are one document.
     """
+    size = F.char_length(F.trim("body"))
     lines = (docs.select("doc_id", F.posexplode(F.filter(F.split("text", "\n"), lambda x: F.trim(x) != ""))
                          .alias("line", "body"))
-             .select("doc_id", "line", F.xxhash64("body").alias("a"), F.xxhash64(F.lit(1), "body").alias("b")))
-    suffixes, width = _ranked(lines, ["a", "b"]), 1
-    while width < min_lines:
-        step = min(width, min_lines - width)
-        further = suffixes.select("doc_id", (F.col("line") - step).alias("line"), F.col("rank").alias("then"))
-        suffixes = _ranked(suffixes.distinct().join(further.distinct(), ["doc_id", "line"]), ["rank", "then"])
-        width += step
-    first = suffixes.groupBy("rank").agg(F.min(F.struct("doc_id", "line")).alias("first"))
-    later = suffixes.join(first, "rank").where(F.struct("doc_id", "line") > F.col("first"))
-    covered = later.select("doc_id", F.explode(F.sequence("line", F.col("line") + (min_lines - 1))).alias("line")).distinct()
+             .select("doc_id", "line", size.alias("own"), size.alias("size"),
+                     F.xxhash64("body").alias("a"), F.xxhash64(F.lit(1), "body").alias("b")))
+    suffixes, covered = _ranked(lines, ["a", "b"]), None
+    for width in range(1, min_lines + 1):
+        if width > 1:
+            further = suffixes.select("doc_id", (F.col("line") - 1).alias("line"), F.col("size").alias("rest"),
+                                      F.col("rank").alias("then"))
+            longer = suffixes.distinct().join(further.distinct(), ["doc_id", "line"])
+            suffixes = _ranked(longer.withColumn("size", F.col("own") + F.col("rest")), ["rank", "then"])
+        later = suffixes.where("again" if width == min_lines else F.col("again") & (F.col("size") >= min_chars))
+        later = later.select("doc_id", F.explode(F.sequence("line", F.col("line") + (width - 1))).alias("line"))
+        covered = later if covered is None else covered.unionByName(later)
     in_order = Window.partitionBy("doc_id").orderBy("line")
-    return (covered.withColumn("run", F.col("line") - F.row_number().over(in_order))
+    return (covered.distinct().withColumn("run", F.col("line") - F.row_number().over(in_order))
             .groupBy("doc_id", "run").agg(F.min("line").alias("start"), (F.max("line") + 1).alias("end"))
             .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("runs")))
 
 
-def remove_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+def remove_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` without the later copies of repeated line runs, with the deleted ``runs``; see :func:`repeated_runs`.
 
     Documents with nothing to delete keep their text unchanged and have null runs.
     From the others, blank lines go too.  A text that consists of copied runs alone
     becomes empty.  All columns are kept.
     """
-    runs = repeated_runs(docs.select("doc_id", "text"), min_lines).toDF("of", "runs")
+    runs = repeated_runs(docs.select("doc_id", "text"), min_lines, min_chars).toDF("of", "runs")
     kept = F.filter(F.filter(F.split("text", "\n"), lambda x: F.trim(x) != ""),
                     lambda x, i: ~F.exists("runs", lambda r: (i >= r["start"]) & (i < r["end"])))
     names = [c for c in docs.columns if c not in ("runs", "of")]

@@ -98,6 +98,16 @@ def test_line_runs_keep_the_first_copy(spark):
     assert found == {1: "a\nx\nb", 2: "a\nb\nc", 3: "d", 4: None, 5: "", 6: "a\nb"}
 
 
+def test_long_lines_count_as_runs(spark):
+    # Invented texts; the passage is one line, and "two shorter / lines here" only counts as a whole.
+    passage = " ".join(WORDS)
+    rows = [(1, f"one\n{passage}\nyes\ntwo shorter\nlines here"), (2, f"other\n  {passage}\nyes"), (3, f"third\n{passage}\nend\nyes"),
+            (4, "two shorter\nlines here\nfourth"), (5, "lines here\nfifth\ntwo shorter"), (6, passage), (7, f"{passage}\nyes\nnew")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_runs.remove_repeated_runs(docs).collect()}
+    assert found == {1: rows[0][1], 2: rows[1][1], 3: "third\nend\nyes", 4: "fourth", 5: rows[4][1], 6: "", 7: "new"}
+
+
 def test_fingerprints_estimate_likeness(docs, texts):
     other = docs.withColumn("other", F.concat(F.coalesce("text", F.lit("")), F.lit(" end")))
     found = {r.doc_id: r for r in fingerprints.fingerprints(other, ["text", "other"]).withColumn(
