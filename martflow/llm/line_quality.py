@@ -12,8 +12,9 @@ from martflow.llm.words import Words, slices
 from martflow.sources.tables import read_table
 
 TRAIN_DOCS = 4000
-TRAIN_LINES = 200
 THRESHOLD = 0.3
+# How many features a line has of its own.
+OWN = 6
 STEPS = 300
 
 # Byte classes: upper-case letters, other letters, digits, and marks that prose rarely uses.
@@ -55,10 +56,15 @@ def line_features(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     shares = np.stack([upper / np.maximum(upper + letter, 1), mark / np.maximum(n_words, 1), digit / np.maximum(size, 1),
                        repeats / np.maximum(n_words, 1)], axis=1)
     own = np.hstack([np.minimum(4 * shares, 1), np.log1p(n_words)[:, None] / 5, (size > 1)[:, None]])
+    return with_neighbours(own, first), size, first
+
+
+def with_neighbours(own: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The lines' own features, those of the lines before and after in the same text, and a constant."""
     before, after = np.roll(own, 1, axis=0), np.roll(own, -1, axis=0)
     before[first[:-1]] = 0
     after[first[1:] - 1] = 0
-    return np.hstack([own, before, after, np.ones((len(own), 1))]), size, first
+    return np.hstack([own, before, after, np.ones((len(own), 1))])
 
 
 def _step(m: np.ndarray, stay: float) -> np.ndarray:
@@ -94,11 +100,17 @@ def _chance(odds: np.ndarray) -> np.ndarray:
 
 
 def fit(texts: list[str], good: list[int]) -> tuple[np.ndarray, float]:
+    """Fit the line model on whole texts; see :func:`fit_lines`."""
+    x, _, first = line_features(pa.array(texts, pa.string()))
+    return fit_lines(x, first, good)
+
+
+def fit_lines(x: np.ndarray, first: np.ndarray, good: list[int]) -> tuple[np.ndarray, float]:
     """Feature weights and the log-weight of equal neighbours, by gradient ascent on the line labels' likelihood.
 
-    Every line of a text takes the text's label.
+    ``x`` has the features of all lines and ``first`` each text's first line.  Every
+    line of a text takes the text's label.
     """
-    x, _, first = line_features(pa.array(["\n".join(t.split("\n")[:TRAIN_LINES]) for t in texts], pa.string()))
     y = np.repeat(np.array(good, float), np.diff(first))
     inner = np.ones(len(y), bool)
     inner[first[:-1]] = False
@@ -115,14 +127,26 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAIN_DOCS) -> tuple[
     """Fit the line model on at most ``limit`` labelled documents of each quality, drawn by a hash of their ids.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and quality (1 good, 0 bad);
-    null labels and null texts are left out.
+    null labels and null texts are left out.  Tasks turn the whole texts into line
+    features, so only those reach the driver.
     """
     drawn = [labels.where(F.col("quality") == q).select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id")
              .limit(limit // 2) for q in (0, 1)]
-    rows = (docs.select("doc_id", "text").join(F.broadcast(drawn[0].unionByName(drawn[1])), "doc_id")
-            .where("text is not null").orderBy("doc_id")
-            .select(F.substring("text", 1, 20000).alias("text"), "quality").collect())
-    return fit([r[0] for r in rows], [r[1] for r in rows])
+
+    def features(batches):
+        for batch in batches:
+            for rows in slices(batch):
+                x, _, first = line_features(rows.column("text"))
+                own = [x[a:b, :OWN].tobytes() for a, b in zip(first, first[1:])]
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("quality"), pa.array(own, pa.binary())],
+                                                 ["doc_id", "quality", "own"])
+
+    rows = sorted(docs.select("doc_id", "text").join(F.broadcast(drawn[0].unionByName(drawn[1])), "doc_id")
+                  .where("text is not null").select("doc_id", F.col("quality").cast("int").alias("quality"), "text")
+                  .mapInArrow(features, "doc_id bigint, quality int, own binary").collect())
+    own = np.frombuffer(b"".join(r.own for r in rows)).reshape(-1, OWN)
+    first = np.cumsum([0, *(len(r.own) // (8 * OWN) for r in rows)])
+    return fit_lines(with_neighbours(own, first), first, [r.quality for r in rows])
 
 
 def score_quality(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:

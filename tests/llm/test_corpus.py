@@ -206,6 +206,18 @@ def test_quality_model_judges_unseen_texts():
     assert (odds[:100] > 0).all() and (odds[100:] < 0).all()
 
 
+def test_quality_model_learns_from_whole_texts(spark):
+    # Invented texts: the bad ones begin like the good ones and turn bad after 220 lines.
+    rng = random.Random(7)
+    good = ["\n".join(_text(rng, 40).capitalize() + "." for _ in range(250)) for _ in range(6)]
+    bad = ["\n".join(line if i < 220 else line.upper().replace(" ", "!! ") for i, line in enumerate(g.split("\n"))) for g in good]
+    rows = [(i, t, int(i < 6)) for i, t in enumerate(good + bad)] + [(12, None, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    weights, stay = line_quality.train(docs.select("doc_id", "text"), docs.select("doc_id", "quality"))
+    wanted = line_quality.fit(good + bad, [1] * 6 + [0] * 6)
+    assert abs(weights - wanted[0]).max() < 1e-6 and abs(stay - wanted[1]) < 1e-6
+
+
 def test_forward_backward_equals_enumeration():
     import itertools
     import math
