@@ -40,16 +40,35 @@ def address(host: Column, path: Column) -> Column:
     return F.when(host != "", F.concat(host, F.regexp_replace(path, r"/+$", "")))
 
 
+def _without_dots(path: Column) -> Column:
+    """``path`` (from a slash on) with its ``.`` and ``..`` segments carried out; ``..`` does not lead above the host."""
+    closed = F.regexp_replace(path, r"(/\.\.?)$", "$1/")
+    kept = F.aggregate(F.split(closed, "/"), F.array().cast("array<string>"),
+                       lambda done, part: F.when(part == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1))))
+                       .when(part == ".", done).otherwise(F.concat(done, F.array(part))))
+    return F.array_join(kept, "/")
+
+
+def resolve(target: Column, page: Column) -> Column:
+    """The full address of a link's ``target`` on the page with the address ``page``.
+
+    Targets that name a scheme (``https:``, ``mailto:``) stay as they are.
+    """
+    path, rest = F.regexp_extract(target, r"(?s)^([^?#]*)", 1), F.regexp_extract(target, r"(?s)^[^?#]*(.*)$", 1)
+    origin = F.regexp_extract(page, r"(?s)^(.*?://[^/?#]*)", 1)
+    folder = F.concat(F.lit("/"), F.regexp_extract(path_of(page), r"(?s)^/(.*/)?", 1))
+    return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"), target)
+            .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+            .when(path == "", F.concat(origin, path_of(page), rest))
+            .otherwise(F.concat(origin, _without_dots(F.when(path.startswith("/"), path).otherwise(F.concat(folder, path))), rest)))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """The canonical-link and refresh targets that pages (url, html) state: from_url, to_url."""
     targets = F.array(*[F.regexp_extract("html", pattern, 1) for pattern in CANONICAL])
     found = (pages.where("html is not null and url is not null")
              .select(F.col("url").alias("from_url"), F.explode(F.filter(targets, lambda t: t != "")).alias("to_url")))
-    # A target that begins with a slash is on the page's own host.
-    origin = F.regexp_extract("from_url", r"(?s)^(.*?://[^/?#]*)", 1)
-    return found.withColumn("to_url", F.when(F.col("to_url").rlike("^/[^/]"), F.concat(origin, "to_url"))
-                            .when(F.col("to_url").startswith("//"), F.concat(F.lit("http:"), "to_url"))
-                            .otherwise(F.col("to_url")))
+    return found.withColumn("to_url", resolve(F.col("to_url"), F.col("from_url")))
 
 
 def _ruled(urls: DataFrame, rules: DataFrame) -> DataFrame:

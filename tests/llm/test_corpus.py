@@ -174,6 +174,23 @@ def test_blocks_reach_linked_addresses(spark):
                      5: (None, "allow"), 6: (None, "allow"), 7: (None, "block"), 8: ("www.example.com/en/", "allow")}
 
 
+def test_relative_links_lead_to_full_addresses(spark):
+    cases = {"page.html": "http://h.org/a/b/page.html", "../x": "http://h.org/a/x", "/": "http://h.org/", "/en/./a/..": "http://h.org/en/",
+             "../../../x": "http://h.org/x", "?p=2": "http://h.org/a/b/c?p=2", "next?to=http://o.org/": "http://h.org/a/b/next?to=http://o.org/",
+             "//o.org/x": "http://o.org/x", "https://o.org/../x": "https://o.org/../x", "mailto:a": "mailto:a", ".": "http://h.org/a/b/"}
+    pages = [("http://h.org/a/b/c?q=/1/", f"<link rel=canonical href='{t}'>") for t in cases] + [("http://h.org", "<link rel=canonical href=x>")]
+    links = url_filter.page_links(spark.createDataFrame(pages, "url string, html string"))
+    assert [r.to_url for r in links.collect()] == [*cases.values(), "http://h.org/x"]
+
+
+def test_blocks_reach_relative_addresses(spark):
+    pages = [(1, "http://site.net/es/a", ""), (2, "http://site.net/b/c", '<link rel="canonical" href="../es/a">')]
+    pages = spark.createDataFrame(pages, "page_id long, url string, html string")
+    rules = spark.createDataFrame(url_filter.RULES, "rule_host string, rule_path string, verdict string")
+    found = url_filter.judge_pages(pages, rules, url_filter.page_links(pages)).collect()
+    assert {r.page_id: r.verdict for r in found} == {1: "block", 2: "block"}
+
+
 def test_components_of_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 51), (51, 50), (7, 7), (None, 3)], "a long, b long")
     found = {(r.node, r.component) for r in connected_components(links).collect()}
