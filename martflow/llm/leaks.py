@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.llm.words import Words, mix, slices, windows
+from martflow.operators.ranking import row_number_within
+from martflow.session import materialize
 from martflow.sources.tables import read_table
 
 SIMILARITY = 0.8
@@ -16,6 +18,7 @@ WALKS = 4
 # Each walk's embeddings are compared in this many random pairs of places.
 SAMPLES = 48
 FILTER_BITS = 22
+FOUND = "doc_id bigint, item_id bigint, edits bigint, start bigint, end bigint"
 
 
 def embed(symbols: np.ndarray, walk: int) -> np.ndarray:
@@ -133,6 +136,21 @@ class Index:
         return aligned[alike].tolist()
 
 
+def _find_block(docs: DataFrame, block: list[tuple[int, str]]) -> DataFrame:
+    """The items of one block found in each text; see :func:`find_leaks`."""
+
+    def search(batches):
+        index = Index(block)
+        for batch in batches:
+            for rows in slices(batch):
+                hits = index.search(rows.column("text"))
+                row, *rest = np.array(hits, np.int64).reshape(-1, 5).T
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id").take(pa.array(row)), *map(pa.array, rest)],
+                                                 ["doc_id", "item_id", "edits", "start", "end"])
+
+    return docs.select("doc_id", "text").mapInArrow(search, FOUND)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The benchmark items found in each text: doc_id, item_id, edits, start, end (words from 0, end exclusive).
 
@@ -142,25 +160,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     that share a bucket with the item are confirmed by their exact edit distance.
 
     The items are the queries: they go to every task in blocks of ``BLOCK``, and one more
-    pass over the texts is made for each further block.  Null and empty items and texts
-    match nothing.  Equal items are all reported.  Other columns are ignored.
+    pass over the texts is made for each further block.  Each block's finds are written
+    before the next block is fetched, so the driver holds one block at a time.  Null and
+    empty items and texts match nothing.  Equal items are all reported.  Other columns
+    are ignored.
     """
-    items = [(r[0], r[1]) for r in benchmark.select("item_id", "text").where("text is not null").orderBy("item_id").collect()]
-    schema = "doc_id bigint, item_id bigint, edits bigint, start bigint, end bigint"
-    found = docs.sparkSession.createDataFrame([], schema)
-    for begin in range(0, len(items), BLOCK):
-        block = items[begin:begin + BLOCK]
-
-        def search(batches, block=block):
-            index = Index(block)
-            for batch in batches:
-                for rows in slices(batch):
-                    hits = index.search(rows.column("text"))
-                    row, *rest = np.array(hits, np.int64).reshape(-1, 5).T
-                    yield pa.RecordBatch.from_arrays([rows.column("doc_id").take(pa.array(row)), *map(pa.array, rest)],
-                                                     ["doc_id", "item_id", "edits", "start", "end"])
-
-        found = found.unionByName(docs.select("doc_id", "text").mapInArrow(search, schema))
+    items = materialize(row_number_within(benchmark.select("item_id", "text").where("text is not null"), [],
+                                          [F.col("item_id"), F.col("text")], "place"))
+    found = docs.sparkSession.createDataFrame([], FOUND)
+    for begin in range(0, items.agg(F.max("place")).first()[0] or 0, BLOCK):
+        block = items.where(F.col("place").between(begin + 1, begin + BLOCK)).select("item_id", "text")
+        found = found.unionByName(materialize(_find_block(docs, [tuple(r) for r in block.collect()])))
     return found
 
 

@@ -134,6 +134,17 @@ def test_leaks_survive_edits(spark):
     assert {(r.doc_id, r.item_id) for r in leaks.find_leaks(docs, benchmark).collect()} == wanted
 
 
+def test_benchmark_is_fetched_in_blocks(spark, monkeypatch):
+    items = [(i, f"first{i} second{i} third{i}") for i in range(7)]
+    docs = spark.createDataFrame([(i, f"x {t} y") for i, t in items], "doc_id long, text string")
+    benchmark, fetched = spark.createDataFrame([*items, (9, None)], "item_id long, text string"), []
+    collect = type(docs).collect
+    monkeypatch.setattr(type(docs), "collect", lambda self: fetched.append(collect(self)) or fetched[-1])
+    monkeypatch.setattr(leaks, "BLOCK", 3)
+    found = {(r.doc_id, r.item_id) for r in collect(leaks.find_leaks(docs, benchmark))}
+    assert found == {(i, i) for i in range(7)} and max(map(len, fetched)) == 3
+
+
 def test_edit_distance_equals_plain_search():
     import numpy as np
 
