@@ -9,22 +9,23 @@ from martflow.operators.ranking import row_number_within
 from martflow.session import materialize
 from martflow.sources.tables import read_table
 
-SAMPLES = 32
+SAMPLES = 128
+TOGETHER = 8
 BLANKS = r"[\x20\x09-\x0D]+"
 
 
-def _sample(term: Column, weight: Column, k: int) -> Column:
+def _sample(term: Column, log_weight: Column, k: Column) -> Column:
     """The value of a weighted term in sample ``k``; the term with the smallest value of a text is drawn.
 
     ``r`` and ``c`` are gamma-distributed with shape 2 and ``b`` is uniform, all
     fixed by the term.  The weight only counts through the step ``t`` it falls on,
     so texts with about equal weights get equal values.
     """
-    bits = [F.xxhash64(term, F.lit(2 * k + i)) for i in range(2)]
+    bits = [F.xxhash64(term, 2 * k + i) for i in range(2)]
     u = [(F.shiftrightunsigned(b, shift).bitwiseAND(F.lit((1 << 21) - 1)) + 0.5) / 2.0 ** 21
          for b in bits for shift in (0, 21, 42)]
     r, c, b = -F.ln(u[0] * u[1]), -F.ln(u[3] * u[4]), u[2]
-    t = F.floor(F.ln(weight) / r + b)
+    t = F.floor(log_weight / r + b)
     return c * F.exp(-r * (t - b + 1))
 
 
@@ -48,21 +49,32 @@ def fingerprints(docs: DataFrame, columns: list[str]) -> DataFrame:
     weighted = terms.select("doc_id", "term", F.explode(F.array(
         F.struct(F.when(both, 3).otherwise(1).alias("of"), F.col("n1").alias("n")),
         F.struct(F.lit(2).alias("of"), F.when(both, 0).otherwise(F.col("n2")).alias("n")))).alias("t"))
-    least = (weighted.select("doc_id", "term", "t.of", F.col("t.n").cast("double").alias("n")).where("n > 0")
-             .groupBy("doc_id", "of").agg(*[F.min(F.when(F.col("term").isNotNull(), _sample(F.col("term"), F.col("n"), k)))
-                                            .alias(f"s{k}") for k in range(SAMPLES)]))
-
-    def number(k: int, other: int) -> Column:
-        drawn = F.min(F.when(F.col("of") != other, F.col(f"s{k}")))
+    # A few samples at a time: the code compiled for all of them at once would be too long to run fast.
+    least = (weighted.select("doc_id", "term", "t.of", "t.n").where("n > 0")
+             .select("doc_id", "term", "of", F.ln("n").alias("log_weight"),
+                     F.explode(F.sequence(F.lit(0), F.lit(SAMPLES - 1), F.lit(TOGETHER))).alias("k"))
+             .groupBy("doc_id", "of", "k").agg(*[
+                 F.min(F.when(F.col("term").isNotNull(), _sample(F.col("term"), F.col("log_weight"), F.col("k") + i)))
+                 .alias(f"s{i}") for i in range(TOGETHER)]))
+
+    def number(i: int, other: int) -> Column:
+        drawn = F.min(F.when(F.col("of") != other, F.col(f"s{i}")))
         return F.when(drawn.isNull(), 0).otherwise(F.xxhash64(drawn).bitwiseAND(F.lit(0xFFFFFFFF)))
 
-    return least.groupBy("doc_id").agg(*[F.array(*[number(k, other) for k in range(SAMPLES)]).alias(c)
-                                         for c, other in zip(columns, (2, 1))])
+    parts = least.groupBy("doc_id", "k").agg(*[F.array(*[number(i, other) for i in range(TOGETHER)]).alias(f"p{n}")
+                                               for n, other in zip(range(len(columns)), (2, 1))])
+    return parts.groupBy("doc_id").agg(*[
+        F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("k", F.col(f"p{n}").alias("part")))), lambda x: x["part"]))
+        .alias(c) for n, c in enumerate(columns)])
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """The share of equal numbers in two fingerprints."""
-    return sum(((a[k] == b[k]).cast("int") for k in range(1, SAMPLES)), (a[0] == b[0]).cast("int")) / SAMPLES
+    """The share of equal numbers in two fingerprints.
+
+    Its standard error is the root of ``p (1 - p) / SAMPLES`` for texts that are ``p``
+    alike: at most 0.044 with 128 samples.
+    """
+    return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) / SAMPLES
 
 
 def as_text(fingerprint: Column) -> Column:

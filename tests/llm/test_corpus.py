@@ -117,6 +117,14 @@ def test_fingerprints_estimate_likeness(docs, texts):
     assert found[7].near > 0.85 and found[12].near == 0
 
 
+def test_fingerprints_tell_likeness_within_a_twentieth(spark):
+    # Two texts that share 70 of 100 words, under many names: the spread of the estimate is what counts.
+    rows = [(i, " ".join(f"a{i}x{j}" for j in range(85)), " ".join(f"a{i}x{j}" for j in range(15, 100))) for i in range(200)]
+    prints = fingerprints.fingerprints(spark.createDataFrame(rows, "doc_id long, a string, b string"), ["a", "b"])
+    near = [r[0] for r in prints.select(fingerprints.likeness(F.col("a"), F.col("b"))).collect()]
+    assert abs(sum(near) / 200 - 0.7) < 0.02 and (sum((n - 0.7) ** 2 for n in near) / 200) ** 0.5 < 0.05
+
+
 def test_leaks_survive_edits(spark):
     # Invented items and texts; a fifth of an item's words may be changed.
     rng = random.Random(2)
