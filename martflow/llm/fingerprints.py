@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martflow.operators.ranking import row_number_within
-from martflow.session import materialize
-from martflow.sources.tables import read_table
-
-SAMPLES = 128
+SAMPLES = 96
 TOGETHER = 8
 BLANKS = r"[\x20\x09-\x0D]+"
 
@@ -30,7 +26,7 @@ def _sample(term: Column, log_weight: Column, k: Column) -> Column:
 
 
 def fingerprints(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """Fingerprint the texts in ``columns`` (one or two) of every document: doc_id and an array of ``SAMPLES`` numbers each.
+    """Fingerprint the texts in ``columns`` (one or two) of every document: doc_id and an array of ``SAMPLES`` 16-bit numbers each.
 
     A text is the bag of its words, weighted by how often they occur.  The expected
     share of equal numbers in two fingerprints is the generalised Jaccard likeness of
@@ -59,7 +55,7 @@ def fingerprints(docs: DataFrame, columns: list[str]) -> DataFrame:
 
     def number(i: int, other: int) -> Column:
         drawn = F.min(F.when(F.col("of") != other, F.col(f"s{i}")))
-        return F.when(drawn.isNull(), 0).otherwise(F.xxhash64(drawn).bitwiseAND(F.lit(0xFFFFFFFF)))
+        return F.when(drawn.isNull(), 0).otherwise(F.xxhash64(drawn).bitwiseAND(F.lit(0xFFFF)))
 
     parts = least.groupBy("doc_id", "k").agg(*[F.array(*[number(i, other) for i in range(TOGETHER)]).alias(f"p{n}")
                                                for n, other in zip(range(len(columns)), (2, 1))])
@@ -72,35 +68,11 @@ def likeness(a: Column, b: Column) -> Column:
     """The share of equal numbers in two fingerprints.
 
     Its standard error is the root of ``p (1 - p) / SAMPLES`` for texts that are ``p``
-    alike: at most 0.044 with 128 samples.
+    alike: at most 0.051 with 96 samples.
     """
     return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) / SAMPLES
 
 
 def as_text(fingerprint: Column) -> Column:
-    return F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.lower(F.hex(x)), 8, "0")), "")
-
-
-def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fingerprint every document and a version whose last quarter is replaced by the next document's beginning."""
-    docs = read_table(spark, base_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    ranked = row_number_within(docs.select("doc_id", F.char_length("text").cast("bigint").alias("n_chars")), [],
-                               [F.col("doc_id")], "place")
-    last = ranked.agg(F.max("place")).first()[0] or 1
-    following = ranked.select(F.col("doc_id").alias("next_id"), (F.when(F.col("place") == 1, last + 1)
-                                                                 .otherwise(F.col("place")) - 1).alias("place"))
-    pairs = ranked.join(following, "place").select("doc_id", "next_id", "n_chars",
-                                                   F.floor(F.col("n_chars") / 4).cast("int").alias("cut"))
-    tails = (docs.withColumnRenamed("doc_id", "next_id").join(pairs, "next_id")
-             .select("doc_id", "next_id", "n_chars", "cut", F.expr("substring(text, 1, cut)").alias("tail")))
-    edited = docs.join(tails, "doc_id").withColumn(
-        "edited", F.concat(F.expr("substring(text, 1, int(n_chars) - cut)"), "tail"))
-    prints = fingerprints(edited, ["text", "edited"])
-    found = materialize(edited.select("doc_id", "next_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"))
-                        .join(prints, "doc_id"))
-    following = found.select(F.col("doc_id").alias("next_id"), F.col("text").alias("next"))
-    return found.join(following, "next_id").select(
-        "doc_id", "n_chars", "edited_sha256", as_text(F.col("text")).alias("fingerprint"),
-        as_text(F.col("edited")).alias("edited_fingerprint"),
-        likeness(F.col("text"), F.col("edited")).alias("near_edited"),
-        likeness(F.col("text"), F.col("next")).alias("near_next"))
+    """The numbers of a fingerprint in hexadecimal, four digits each."""
+    return F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.lower(F.hex(x)), 4, "0")), "")

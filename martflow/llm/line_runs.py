@@ -66,19 +66,24 @@ def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int =
             .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("runs")))
 
 
-def remove_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
-    """``docs`` without the later copies of repeated line runs, with the deleted ``runs``; see :func:`repeated_runs`.
+def remove_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS,
+                         runs: str = "runs") -> DataFrame:
+    """``docs`` without the later copies of repeated line runs, with a column ``runs`` of the deleted ones; see :func:`repeated_runs`.
 
     Documents with nothing to delete keep their text unchanged and have null runs.
     From the others, blank lines go too.  A text that consists of copied runs alone
-    becomes empty.  All columns are kept.
+    becomes empty.  All columns are kept, but for one that has the name given by ``runs``.
     """
-    runs = repeated_runs(docs.select("doc_id", "text"), min_lines, min_chars).toDF("of", "runs")
-    kept = F.filter(F.filter(F.split("text", "\n"), lambda x: F.trim(x) != ""),
-                    lambda x, i: ~F.exists("runs", lambda r: (i >= r["start"]) & (i < r["end"])))
-    names = [c for c in docs.columns if c not in ("runs", "of")]
-    return (docs.select(*names).join(runs, F.col("doc_id") == F.col("of"), "left").drop("of")
-            .withColumn("text", F.when(F.col("runs").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))))
+    found = repeated_runs(docs.select("doc_id", "text"), min_lines, min_chars)
+    lines = F.filter(F.split("doc.text", "\n"), lambda x: F.trim(x) != "")
+    # What is kept lies between the end of one run and the start of the next.
+    kept = F.flatten(F.zip_with(F.concat(F.array(F.lit(0)), F.col("runs.end")), F.concat(F.col("runs.start"), F.array(F.size("lines"))),
+                                lambda start, end: F.slice("lines", start + 1, end - start)))
+    text = F.when(F.col("runs").isNull(), F.col("doc.text")).otherwise(F.array_join(kept, "\n"))
+    return (docs.select(F.struct(*docs.columns).alias("doc")).join(found, F.col("doc.doc_id") == F.col("doc_id"), "left")
+            .withColumn("lines", F.when(F.col("runs").isNotNull(), lines))
+            .select(*[(text if c == "text" else F.col(f"doc.`{c}`")).alias(c) for c in docs.columns if c != runs],
+                    F.col("runs").alias(runs)))
 
 
 def documents_without_runs(spark: SparkSession, base_dir: str) -> DataFrame:

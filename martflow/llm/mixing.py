@@ -76,10 +76,15 @@ def plan_mix(docs: DataFrame, weights=WEIGHTS, max_epochs: float = MAX_EPOCHS, s
 
 
 def mix_sources(docs: DataFrame, weights=WEIGHTS, max_epochs: float = MAX_EPOCHS, seed: int = 17) -> DataFrame:
-    """The documents of the mix planned by :func:`plan_mix`, each as often as it is taken, numbered in ``epoch``."""
-    plan = plan_mix(docs, weights, max_epochs, seed).where("copies > 0").select(F.col("doc_id").alias("of"), "copies")
-    return (docs.join(plan, F.col("doc_id").eqNullSafe(F.col("of")))
-            .withColumn("epoch", F.explode(F.sequence(F.lit(1), "copies"))).drop("of", "copies"))
+    """The documents of the mix planned by :func:`plan_mix`, each as often as it is taken.
+
+    All columns are kept, whatever their names.  Rows that repeat a doc_id are each
+    taken as often as their document; rows without a doc_id are one document.
+    """
+    plan = plan_mix(docs, weights, max_epochs, seed).where("copies > 0")
+    rows = docs.select(F.struct(*docs.columns).alias("doc"))
+    return (rows.join(plan, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")))
+            .select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*"))
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -180,8 +180,8 @@ def near_copies(docs: DataFrame, size: int = 5) -> DataFrame:
     Big groups never turn into all their pairs.  Equal sets stand for one document.
     Then every document is compared with one document of its posting lists' largest
     classes, the one it meets most often, and what that links joins classes.  After
-    ``LEADERS`` turns only documents of lists that still hold several classes are gone
-    through.  A common passage makes such lists long, so these documents are posted
+    ``LEADERS`` turns only documents are gone through that have enough coordinates in
+    common with other classes.  A common passage makes their lists long, so these documents are posted
     again under groups of coordinates, which only much more similar sets share.  There,
     documents outside a list's largest class are compared with other classes.  Every
     other link lies within a class already.
@@ -216,9 +216,10 @@ def near_copies(docs: DataFrame, size: int = 5) -> DataFrame:
                  .select("u", "v"))
         classes = _merge(classes, _confirm(leads, docs, size))
 
-    crowded = lists.join(classes, "doc_id").join(_mixed(lists.join(classes, "doc_id"), ["k", "value"]), ["k", "value"])
-    posted = materialize(_grouped_posts(docs.join(crowded.select("doc_id").distinct(), "doc_id", "left_semi"), size)
-                         .join(classes, "doc_id"))
+    listed = posts.join(classes, "doc_id")
+    crowded = (listed.join(_mixed(listed, ["k", "value"]), ["k", "value"]).groupBy("doc_id").agg(F.count("*").alias("n"))
+               .where(F.col("n") >= MATCHES).select("doc_id"))
+    posted = materialize(_grouped_posts(docs.join(crowded, "doc_id", "left_semi"), size).join(classes, "doc_id"))
     open_ = materialize(posted.join(_mixed(posted, ["value"]), "value").join(sign, "doc_id"))
     a, b = open_.where("class <> largest").alias("a"), open_.alias("b")
     crossing = (a.join(b, (F.col("a.value") == F.col("b.value")) & (F.col("a.class") != F.col("b.class"))

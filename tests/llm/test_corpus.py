@@ -283,3 +283,13 @@ def test_digest_of_untouched_text(spark):
     docs = spark.createDataFrame([(1, " a  b ")], "doc_id long, text string")
     text = repeats.remove_repeats(docs).first().text
     assert hashlib.sha256(text.encode()).hexdigest() == hashlib.sha256(b"a b").hexdigest()
+
+
+def test_added_columns_do_not_clash(spark):
+    rows = [(i, f"one line that returns everywhere\nown line {i} {i * 7}", "s", "r", "o", 2, 3) for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, runs string, of string, copies int, epoch int")
+    mixed = mixing.mix_sources(docs)
+    assert mixed.columns == docs.columns and {r[3:] for r in mixed.collect()} == {("r", "o", 2, 3)}
+    cut = line_runs.remove_repeated_runs(docs, runs="cut")
+    assert cut.columns == [*docs.columns, "cut"]
+    assert sorted(r.text for r in cut.collect())[0] == rows[0][1] and cut.where("runs = 'r' and cut is not null").count() == 5
