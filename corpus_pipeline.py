@@ -28,15 +28,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Delete line runs seen before, and the documents of which nothing else is left."""
-    kept = remove_repeated_runs(docs).where("runs is null or text <> ''")
-    return kept.withColumn("n_chars", F.when(F.col("runs").isNull(), F.col("n_chars"))
-                           .otherwise(F.char_length("text").cast("bigint"))).select(docs.columns)
+    """Delete line runs seen before, and the documents of which nothing else is left; n_chars, if there, follows."""
+    cut = max(docs.columns, key=len) + "_cut"  # a name that no column has
+    kept = remove_repeated_runs(docs, runs=cut).where(F.col(cut).isNull() | (F.col("text") != ""))
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.when(F.col(cut).isNull(), F.col("n_chars"))
+                               .otherwise(F.char_length("text").cast("bigint")))
+    return kept.select(docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    others = near_copies(docs).where("doc_id <> component_id").select("doc_id")
+    """Keep the first document of each group that has 80% or more of its word pairs in common."""
+    others = near_copies(docs, size=2).where("doc_id <> component_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 
