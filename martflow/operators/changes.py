@@ -40,9 +40,17 @@ def inserts_into(changes: DataFrame, tables) -> DataFrame:
 
 
 def image_value(after, name: str) -> Column:
-    """Value of column ``name`` in an after-image; missing gives null."""
+    """Value of column ``name`` in an after-image, the last if it is repeated; missing gives null."""
     a = F.col(after) if isinstance(after, str) else after
-    return F.try_element_at(F.filter(a, lambda e: e["name"] == F.lit(name)), F.lit(1))["value"]
+    return F.try_element_at(F.filter(a, lambda e: e["name"] == F.lit(name)), F.lit(-1))["value"]
+
+
+def image_map(image: Column) -> Column:
+    """An image as a map from column name to text; of a repeated name the last value counts."""
+    names = F.transform(image, lambda e: e["name"])
+    last = F.filter(image, lambda e, i: e["name"].isNotNull() & ~F.array_contains(F.slice(names, i + 2, F.size(names)), e["name"]))
+    plain = (F.size(F.array_distinct(names)) == F.size(names)) & ~F.exists(names, lambda n: n.isNull())
+    return F.map_from_entries(F.when(plain, image).otherwise(last))
 
 
 def insert_images(changes: DataFrame, table: str, columns, dedupe: bool = True) -> DataFrame:
@@ -60,15 +68,19 @@ def insert_images(changes: DataFrame, table: str, columns, dedupe: bool = True)
     return images.distinct() if dedupe else images
 
 
-def order_images(changes: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Order insert images with a ``reason`` that is null for images the order table accepts."""
-    images = insert_images(changes, ORDER_TABLE, ORDER_COLUMNS, dedupe)
+def check_orders(images: DataFrame) -> DataFrame:
+    """``images`` with a ``reason`` that is null for those the order table accepts."""
     no_id = F.col("id").isNull() | (F.col("id") == F.lit(""))
     reason = (F.when(no_id, F.lit(NO_ID))
               .when(~is_valid_datetime(F.col("create_time")), F.lit(BAD_CREATE_TIME)))
     return images.withColumn("reason", reason)
 
 
+def order_images(changes: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Order insert images, checked."""
+    return check_orders(insert_images(changes, ORDER_TABLE, ORDER_COLUMNS, dedupe))
+
+
 def accepted_orders(changes: DataFrame, dedupe: bool = True) -> DataFrame:
     """Every accepted order image, each with its entry's arrival time."""
     return order_images(changes, dedupe).where(F.col("reason").isNull()).drop("reason")
@@ -113,9 +125,9 @@ def line_images(changes: DataFrame, dedupe: bool = True) -> DataFrame:
     return insert_images(changes, LINE_TABLE, LINE_COLUMNS, dedupe)
 
 
-def typed_lines(changes: DataFrame) -> DataFrame:
+def type_lines(lines: DataFrame) -> DataFrame:
     """Order lines with typed price and quantity."""
-    return line_images(changes).select(
+    return lines.select(
         "entry_id", "row_index", "id", "order_id", "sku_id", "sku_name", "img_url",
         to_amount("order_price").alias("order_price"),
         F.col("sku_num").try_cast("int").alias("sku_num"),
@@ -123,6 +135,11 @@ def typed_lines(changes: DataFrame) -> DataFrame:
     )
 
 
+def typed_lines(changes: DataFrame) -> DataFrame:
+    """The captured order lines, typed."""
+    return type_lines(line_images(changes))
+
+
 def change_messages(changes: DataFrame) -> DataFrame:
     """One flat JSON message per inserted order or order-line row, with its topic.
 
@@ -133,7 +150,7 @@ def change_messages(changes: DataFrame) -> DataFrame:
                 .where(F.size("rows") > 0)
                 .select("entry_id", "arrived_at", F.col("table_name").alias("topic"),
                         F.posexplode("rows").alias("row_index", "row")))
-    value = F.to_json(F.map_from_entries(F.col("row.after")), {"ignoreNullFields": "false"})
+    value = F.to_json(image_map(F.col("row.after")), {"ignoreNullFields": "false"})
     return (exploded.select("entry_id", "row_index", "topic", "arrived_at", value.alias("value"))
             .distinct())
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martflow.operators.changes import (change_messages, masked_orders, order_rejects, order_status_amounts,
                                         typed_lines)
+from martflow.operators.published import published_orders
 from martflow.sources.tables import read_change_entries, read_provinces
 
 
@@ -30,6 +31,11 @@ def change_rows_to_topics(spark: SparkSession, base: str) -> DataFrame:
     return change_messages(read_change_entries(spark, base))
 
 
+def published_order_records(spark: SparkSession, base: str) -> DataFrame:
+    """The published order messages read back as typed, masked orders, one per message."""
+    return published_orders(change_rows_to_topics(spark, base))
+
+
 def hourly_order_totals(orders: DataFrame) -> DataFrame:
     """Per (create_date, create_hour): distinct orders and their exact amount as double."""
     return (orders.groupBy("create_date", "create_hour")
@@ -50,9 +56,7 @@ def order_amounts_by_status(spark: SparkSession, base: str) -> DataFrame:
 def sales_by_province(spark: SparkSession, base: str) -> DataFrame:
     """Per day and province: orders, amount and the amount's band of width 100.
 
-    The province list is a lookup table of a few dozen rows; it is broadcast once its
-    row count is confirmed to be small.  Orders
-    whose province is missing or unknown form one group per day.
+    Orders whose province is missing or unknown form one group per day.
     """
     orders = masked_order_table(spark, base)
     provinces = read_provinces(spark, base).select(F.col("id").alias("province_key"),
@@ -118,6 +122,16 @@ ORDER_IMAGE_REJECTS_SQL = "WITH " + IMAGES_SQL + """
 SELECT entry_id, row_index::INT AS row_index, id, create_time, reason FROM checked_orders WHERE reason IS NOT NULL
 """
 
+PUBLISHED_ORDER_RECORDS_SQL = "WITH " + IMAGES_SQL + """
+SELECT entry_id, row_index::INT AS row_index, arrived_at, id, substring(consignee, 1, 1) || '**' AS consignee,
+       regexp_replace(consignee_tel, '([0-9]{3})[0-9]{4}([0-9]{4})', '\\1****\\2', 'g') AS consignee_tel,
+       TRY_CAST(total_amount AS DECIMAL(18,2)) AS total_amount, order_status, user_id, payment_way,
+       delivery_address, order_comment, out_trade_no, trade_body, create_time, operate_time, expire_time,
+       tracking_no, parent_order_id, img_url, province_id,
+       substring(create_time, 1, 10) AS create_date, substring(create_time, 12, 2) AS create_hour
+FROM accepted
+"""
+
 MASKED_ORDER_TABLE_SQL = "WITH " + IMAGES_SQL + "SELECT * FROM orders"
 
 CHANGE_ROWS_TO_TOPICS_SQL = "WITH " + IMAGES_SQL + """

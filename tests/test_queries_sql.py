@@ -11,7 +11,7 @@ from __future__ import annotations
 import pytest
 from oracle import compare
 
-from martflow.plans import alerts, dashboard, logs, orders, sales, search
+from martflow.plans import alerts, dashboard, devices, logs, orders, purchases, replicas, sales, search
 
 JOBS = {
     "typed_startup_logs": (logs.typed_startup_logs, logs.TYPED_STARTUP_LOGS_SQL),
@@ -53,6 +53,14 @@ JOBS = {
     "sale_search_page_rows": (search.sale_search_page_rows, search.SALE_SEARCH_PAGE_ROWS_SQL),
     "order_amounts_by_status": (orders.order_amounts_by_status, orders.ORDER_AMOUNTS_BY_STATUS_SQL),
     "dau_by_local_day": (logs.dau_by_local_day, logs.DAU_BY_LOCAL_DAY_SQL),
+    "shop_table_replicas": (replicas.shop_table_replicas, replicas.SHOP_TABLE_REPLICAS_SQL),
+    "user_profile_history": (replicas.user_profile_history, replicas.USER_PROFILE_HISTORY_SQL),
+    "app_sessions": (devices.app_sessions, devices.APP_SESSIONS_SQL),
+    "device_retention": (devices.device_retention, devices.DEVICE_RETENTION_SQL),
+    "published_order_records": (orders.published_order_records, orders.PUBLISHED_ORDER_RECORDS_SQL),
+    "order_payment_audit": (purchases.order_payment_audit, purchases.ORDER_PAYMENT_AUDIT_SQL),
+    "skus_bought_together": (purchases.skus_bought_together, purchases.SKUS_BOUGHT_TOGETHER_SQL),
+    "alert_slide_preview": (alerts.alert_slide_preview, alerts.ALERT_SLIDE_PREVIEW_SQL),
 }
 
 
