@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import string
+from collections import Counter
 from functools import reduce
 
 import numpy as np
@@ -13,21 +15,40 @@ from pyspark.sql import functions as F
 from martflow.llm.words import WORD_BASE, mix
 from martflow.session import materialize
 
-OTHERS = r"[^A-Za-zÀ-ÿ]+"
+LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
 LEAST_LETTERS = 5
 LEAST_COUNT = 3
 # A form must be so many times as frequent as its variant.
 RATIO = 2
+# Words that a task counts before it passes the counts on.
+TOGETHER = 500_000
+# Numbers of 64 bits that tell which endings a part of the trie may hold.
+MASKS = 4
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """``word`` and ``n``: how often each word of Latin letters occurs in the texts, A-Z lower-cased.
 
-    Words of fewer than ``LEAST_LETTERS`` letters or ``LEAST_COUNT`` occurrences are left out.
+    Words of fewer than ``LEAST_LETTERS`` letters or ``LEAST_COUNT`` occurrences are left
+    out.  Tasks count their own texts first, and pass the counts on whenever they hold
+    ``TOGETHER`` words.
     """
-    runs = (docs.select(F.explode(F.split("text", OTHERS)).alias("run")).where(F.char_length("run") >= LEAST_LETTERS)
-            .groupBy("run").agg(F.count("*").alias("n")))
-    return (runs.groupBy(F.translate("run", string.ascii_uppercase, string.ascii_lowercase).alias("word"))
+    def count(batches):
+        counts: Counter = Counter()
+        for batch in batches:
+            for text in batch.column("text"):
+                counts.update(LETTERS.findall(text.as_py() or ""))
+                if len(counts) >= TOGETHER:
+                    yield tally(counts)
+                    counts.clear()
+        yield tally(counts)
+
+    def tally(counts):
+        return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["run", "n"])
+
+    runs = docs.select("text").mapInArrow(count, "run string, n bigint").where(F.char_length("run") >= LEAST_LETTERS)
+    return (runs.groupBy("run").agg(F.sum("n").alias("n"))
+            .groupBy(F.translate("run", string.ascii_uppercase, string.ascii_lowercase).alias("word"))
             .agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT))
 
 
@@ -75,26 +96,45 @@ def _routes(words: DataFrame) -> DataFrame:
     return materialize(spelled.drop("path").join(stops, "leaf"))
 
 
+def _slot(ending: Column) -> tuple[Column, Column]:
+    """The place of an ending in a node's masks: which mask, and the bit in it."""
+    h = F.xxhash64(ending)
+    return F.pmod(h, F.lit(MASKS)), F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftrightunsigned(h, 58).cast("int"))
+
+
 def _edges(routes: DataFrame) -> DataFrame:
-    """The trie as a table of edges: from ``node`` to ``child`` by the letters of ``label``."""
+    """The trie as a table of edges: from ``node`` to ``child`` by the letters of ``label``.
+
+    The columns m0, m1, ... have a bit for the ending of every word below the child.
+    """
     steps = F.transform(F.slice("stops", 2, F.size("stops") - 1), lambda to, i: F.struct(
         F.col("stops")[i]["node"].alias("node"), to["node"].alias("child"),
-        F.substring("text", F.col("stops")[i]["depth"] + 1, to["depth"] - F.col("stops")[i]["depth"]).alias("label")))
-    return routes.select(F.inline(steps)).distinct()
+        F.substring("text", F.col("stops")[i]["depth"] + 1, to["depth"] - F.col("stops")[i]["depth"]).alias("label"),
+        F.substring("text", to["depth"] + 1, F.char_length("text")).alias("ending")))
+    mask, bit = _slot(F.col("ending"))
+    return (routes.select(F.inline(steps)).withColumn("mask", mask).withColumn("bit", bit).groupBy("node", "child", "label")
+            .agg(*[F.coalesce(F.bit_or(F.when(F.col("mask") == k, F.col("bit"))), F.lit(0)).alias(f"m{k}") for k in range(MASKS)]))
 
 
 def _moves() -> Column:
-    """Where a search state can go along an edge: the letters match, or one is replaced or added if none was so far."""
+    """Where a search state can go along an edge: the letters match, or one is replaced or added if none was so far.
+
+    An edited text must end like a word below the edge, so most dead ends are left out here.
+    """
     width = F.char_length("label")
 
     def move(letters: Column, edits: int, fits: Column) -> Column:
         ahead = F.substring("text", F.col("position") + 1, letters)
-        return F.when((F.char_length(ahead) == letters) & fits & (F.levenshtein(ahead, "label", 1) == edits),
+        mask, bit = _slot(F.substring("text", F.col("position") + 1 + letters, F.char_length("text")))
+        held = reduce(lambda other, k: F.when(mask == k, F.col(f"m{k}")).otherwise(other), range(1, MASKS), F.col("m0"))
+        ends = held.bitwiseAND(bit) != 0
+        same = ahead == F.col("label") if edits == 0 else F.levenshtein(ahead, "label", 1) == 1
+        return F.when(fits & (F.char_length(ahead) == letters) & (ends if edits else (F.col("edits") == 0) | ends) & same,
                       F.struct((F.col("position") + letters).alias("position"), F.col("child").alias("node"),
                                (F.col("edits") + edits).alias("edits")))
 
     unedited = F.col("edits") == 0
-    return F.array_compact(F.array(move(width, 0, F.lit(True)), move(width, 1, unedited), move(width - 1, 1, unedited)))
+    return F.inline(F.array(move(width, 0, F.lit(True)), move(width, 1, unedited), move(width - 1, 1, unedited)))
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -108,12 +148,16 @@ def near_words(words: DataFrame) -> DataFrame:
     letters are searched; a deleted one is an added one seen from the other word.
     """
     routes = _routes(words)
-    edges = materialize(_edges(routes))
+    edges = _edges(routes)
+    # An edited text can only follow the edge of its next letter, any other text each edge.
+    edges = materialize(edges.withColumn("next", F.explode(F.array(F.lit(""), F.substring("label", 1, 1)))))
     start = F.element_at(F.filter("stops", lambda s: s["depth"] <= F.col("half")), -1)
     states = routes.select("word", "text", start["depth"].alias("position"), start["node"].alias("node"), F.lit(0).alias("edits"))
     ended = []
     while True:
-        states = materialize(states.join(edges, "node").select("word", "text", F.inline(_moves())))
+        following = F.when(F.col("edits") == 0, "").otherwise(F.substring("text", F.col("position") + 1, 1))
+        open_ = states.where((F.col("edits") == 0) | (F.col("position") < F.char_length("text"))).withColumn("next", following)
+        states = materialize(open_.join(edges, ["node", "next"]).select("word", "text", _moves()).where("node is not null"))
         if states.isEmpty():
             break
         ended.append(states.where((F.col("edits") == 1) & (F.col("position") == F.char_length("text"))).select("word", "node"))
