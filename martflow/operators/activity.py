@@ -33,17 +33,18 @@ def dau_table(first_per_day: DataFrame) -> DataFrame:
     return first_per_day.select(*DAU_COLUMNS)
 
 
-def first_seen(first_per_day: DataFrame) -> DataFrame:
+def first_seen(first_per_day: DataFrame, keep=()) -> DataFrame:
     """Per device, its first launch ever: first_ts, first_date and the account of that launch.
 
     The earliest launch of all time is the earliest of the daily first
-    launches, so this aggregates the (much smaller) device-day table.
+    launches, so this aggregates the (much smaller) device-day table.  Further columns
+    of that launch are named in ``keep``.
     """
-    best = F.min_by(F.struct("ts", "uid"), F.struct("ts", "line_id"))
+    best = F.min_by(F.struct("ts", "uid", *keep), F.struct("ts", "line_id"))
     return (first_per_day.groupBy("mid").agg(best.alias("first"))
             .select("mid", F.col("first.ts").alias("first_ts"),
                     utc_date(F.col("first.ts")).alias("first_date"),
-                    F.col("first.uid").alias("first_uid")))
+                    F.col("first.uid").alias("first_uid"), *[F.col(f"first.{c}") for c in keep]))
 
 
 def _account(uid) -> F.Column:

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 STAGING = "_staging"
 VERSIONS = "_versions"
@@ -131,6 +132,15 @@ def compacted_through(spark: SparkSession, path: str) -> int | None:
     return row["through"]
 
 
+def _newer_versions(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The rows of the versions appended since the last compaction."""
+    versions = f"{path.rstrip('/')}/{VERSIONS}"
+    if not path_exists(spark, versions):
+        return spark.createDataFrame([], schema)
+    newer, through = spark.read.option("basePath", versions).parquet(versions), compacted_through(spark, path)
+    return (newer if through is None else newer.where(F.col("batch") > F.lit(through))).select(*schema.fieldNames())
+
+
 def read_latest(spark: SparkSession, path: str, schema, keys, order_cols) -> DataFrame:
     """The current rows of a versioned table: compacted base plus newer versions, latest per key.
 
@@ -138,33 +148,19 @@ def read_latest(spark: SparkSession, path: str, schema, keys, order_cols) -> Dat
     marker) are skipped by a partition filter on the batch id, so reads stay
     proportional to the base plus the versions since the last compaction.
     """
-    parts = []
-    if path_exists(spark, path):
-        parts.append(spark.read.schema(schema).parquet(path))
-    versions = f"{path.rstrip('/')}/{VERSIONS}"
-    if path_exists(spark, versions):
-        newer = spark.read.option("basePath", versions).parquet(versions)
-        through = compacted_through(spark, path)
-        if through is not None:
-            newer = newer.where(F.col("batch") > F.lit(through))
-        parts.append(newer.select(*schema.fieldNames()))
-    if not parts:
-        return spark.createDataFrame([], schema)
-    rows = parts[0]
-    for extra in parts[1:]:
-        rows = rows.unionByName(extra)
-    return pick_one_per_key(rows, keys, order_cols, latest=True)
+    base = read_current(spark, path, schema)
+    return pick_one_per_key(base.unionByName(_newer_versions(spark, path, schema)), keys, order_cols, latest=True)
 
 
 def compact(spark: SparkSession, path: str, schema, keys, order_cols, partition_col: str,
             batch_id: int) -> None:
     """Fold appended versions into the base table (latest row per key) through a staged upsert.
 
+    Only partitions that hold a key of the new versions are rewritten.
     Afterwards the marker records ``batch_id``, so readers skip the folded
     versions.  A replay of the same batch repeats the same merge and marker.
     """
-    latest = read_latest(spark, path, schema, keys, order_cols)
-    upsert(latest, path, keys, order_cols, partition_col, batch_id, latest=True)
+    upsert(_newer_versions(spark, path, schema), path, keys, order_cols, partition_col, batch_id, latest=True, moving=True)
     (spark.createDataFrame([(int(batch_id),)], "through bigint")
      .write.mode("overwrite").parquet(f"{path.rstrip('/')}/{COMPACTED}"))
 
@@ -179,6 +175,21 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_col: str | No
     writer.save(target)
 
 
+def store_hours(df: DataFrame, path: str, batch_id: int) -> None:
+    """Store a micro-batch's rows by their ``hour``, apart from other batches'; a replay overwrites the same folders."""
+    (df.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("hour", "batch").parquet(path))
+
+
+def read_hours(spark: SparkSession, path: str, schema, hours) -> DataFrame:
+    """The rows stored for ``hours`` (whole hours since the epoch), with their ``batch``; no other folder is listed."""
+    stored = [f for f in (f"{path.rstrip('/')}/hour={h}" for h in sorted(hours)) if path_exists(spark, f)]
+    whole = StructType([*(f for f in schema.fields if f.name != "hour"), StructField("hour", LongType()), StructField("batch", LongType())])
+    if not stored:
+        return spark.createDataFrame([], whole)
+    return spark.read.schema(whole).option("basePath", path).parquet(*stored)
+
+
 def append(df: DataFrame, path: str, partition_col: str | None = None) -> None:
     """Append rows as they are; repeated writes keep duplicates (no key)."""
     writer = df.write.mode("append")

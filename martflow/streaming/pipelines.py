@@ -21,14 +21,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from martflow.functions.clock import MS_PER_MINUTE, epoch_millis, utc_date
-from martflow.operators.activity import DAU_COLUMNS, first_launch_per_day
+from martflow.operators.activity import DAU_COLUMNS, first_launch_per_day, first_seen
 from martflow.operators.alerts import CLICK, COUPON, MIN_ACCOUNTS, WINDOW_MS, action_panes, coupon_alerts
 from martflow.operators.changes import (ORDER_COLUMNS, accepted_orders, change_messages, line_images,
                                         mask_orders, order_images)
 from martflow.operators.logs import actions_of, classify_lines, is_launch_text, launches_of, stamp_and_route
-from martflow.operators.sales import SALE_COLUMNS, add_buyers, pair_orders_and_lines, sale_rows
-from martflow.sinks.tables import (append_version, compact, publish_partitions, read_current, swap_partitions, upsert,
-                                   write_batch)
+from martflow.operators.replicas import changes_without_id, current_rows, row_versions
+from martflow.operators.sales import JOIN_TOLERANCE_SECONDS, SALE_COLUMNS, add_buyers, pair_orders_and_lines, sale_rows
+from martflow.sinks.tables import (append_version, compact, publish_partitions, read_current, read_hours, store_hours,
+                                   swap_partitions, upsert, write_batch)
 
 DEFAULT_TRIGGER = "3 seconds"
 DAU_KEYS = ("logDate", "mid")
@@ -241,6 +242,48 @@ def run_orders_appending(changes: DataFrame, table: str, rejects: str, checkpoin
     return start(changes, checkpoint, on_batch, once, trigger)
 
 
+# --- keyed tables in buckets -----------------------------------------------------
+
+def _bucket(*keys: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
+def run_replicas(changes: DataFrame, table: str, rejects: str, checkpoint: str, buckets: int = 1024,
+                 once: bool = False, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
+    """Keep the current rows of all captured shop tables, in partitions by a hash of table and id.
+
+    A batch reads and rewrites the partitions of its own rows alone.  Deletions stay as
+    marks, so an older entry that comes late never brings a row back.  Changes that name
+    no row go to ``rejects``.  Read the table with :func:`read_replicas`.
+    """
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        versions = row_versions(batch).withColumn("bucket", _bucket("table_name", "id", buckets=buckets))
+        upsert(versions, table, ["table_name", "id"], ("entry_id", "row_index"), "bucket", batch_id)
+        write_batch(changes_without_id(batch), rejects, batch_id)
+
+    return start(changes, checkpoint, on_batch, once, trigger)
+
+
+def read_replicas(table: DataFrame) -> DataFrame:
+    """The rows that exist, from the table that :func:`run_replicas` keeps."""
+    return current_rows(table)
+
+
+def run_first_seen(lines: DataFrame, table: str, checkpoint: str, buckets: int = 1024,
+                   once: bool = False, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
+    """Keep every device's first launch ever, in partitions by a hash of the device.
+
+    A batch reads and rewrites the partitions of its own devices alone, and a late
+    earlier launch replaces a later one.
+    """
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        firsts = first_seen(first_launch_per_day(launches_of(batch)), keep=("line_id",))
+        upsert(firsts.withColumn("bucket", _bucket("mid", buckets=buckets)), table, ["mid"], ("first_ts", "line_id"), "bucket",
+               batch_id, latest=False)
+
+    return start(lines, checkpoint, on_batch, once, trigger)
+
+
 # --- coupon alerts -------------------------------------------------------------
 
 def run_alerts(lines: DataFrame, table: str, checkpoint: str, once: bool = False,
@@ -303,38 +346,41 @@ def preview_verdicts(lines: DataFrame, checkpoint: str, rows: int = 1000, latene
 
 # --- sales ---------------------------------------------------------------------
 
-def sale_pairs_stream(changes: DataFrame, tolerance_seconds: int = 1800, lateness: str = "10 minutes") -> DataFrame:
-    """Order/line pairs as a stream: an interval join on arrival time with watermarks on both sides.
-
-    Join state lasts as long as the tolerance plus the watermark delay; an
-    order or line whose partner has not arrived by then is dropped, exactly
-    as the batch job drops it.
-    """
-    orders = (accepted_orders(changes, dedupe=False).withWatermark("arrived_at", lateness)
-              .dropDuplicatesWithinWatermark(["entry_id", "row_index"]))
-    lines = (line_images(changes, dedupe=False).withWatermark("arrived_at", lateness)
-             .dropDuplicatesWithinWatermark(["entry_id", "row_index"]))
-    return pair_orders_and_lines(orders, lines, tolerance_seconds)
-
-
 def run_sales(changes: DataFrame, users_reader, table: str, checkpoint: str, as_of: str,
               compact_every: int = 100, once: bool = False, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
     """Append joined, buyer-enriched sale rows as versions of ``table`` and compact them periodically.
 
-    ``users_reader()`` returns the user snapshot; it is called for every
-    batch so that new users are seen.  Readers use
-    ``martflow.sinks.tables.read_latest`` (latest row per doc_id).
+    Orders and lines are stored beside the checkpoint by their hour of arrival.  Each
+    batch joins its own with those stored for the hours around, so a pair is found
+    whichever side is processed first, however late.  A sale row carries the arrival of
+    its order and line as its version, so an older image never replaces a newer one.
+
+    ``users_reader()`` returns the user snapshot; it is called for every batch so that
+    new users are seen.  Readers use ``martflow.sinks.tables.read_latest`` (latest row per doc_id).
     """
+    def hour(seconds: int = 0) -> Column:
+        return F.floor((F.unix_seconds("arrived_at") + seconds) / 3600)
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        sales = add_buyers(sale_rows(batch), users_reader(), as_of)
-        version = F.struct(F.lit(batch_id).cast("bigint").alias("batch"))
-        append_version(sales.withColumn("_version", version), table, batch_id, "dt")
+        spark, sides = batch.sparkSession, []
+        for name, images in (("orders", accepted_orders(batch)), ("lines", line_images(batch))):
+            images = images.withColumn("hour", hour()).persist()
+            store_hours(images, f"{checkpoint}/{name}", batch_id)
+            sides.append(images)
+        around = F.explode(F.sequence(hour(-JOIN_TOLERANCE_SECONDS), hour(JOIN_TOLERANCE_SECONDS)))
+        hours = {r[0] for images in sides for r in images.select(around).distinct().collect()}
+        orders, lines = (read_hours(spark, f"{checkpoint}/{name}", images.schema, hours).where(F.col("batch") <= batch_id)
+                         for name, images in zip(("orders", "lines"), sides))
+        pairs = (pair_orders_and_lines(orders.where(F.col("batch") == batch_id), lines)
+                 .unionByName(pair_orders_and_lines(orders.where(F.col("batch") < batch_id), lines.where(F.col("batch") == batch_id))))
+        sales = add_buyers(sale_rows(pairs, versioned=True), users_reader(), as_of, extra=SALE_VERSION)
+        append_version(sales, table, batch_id, "dt")
         if compact_every and batch_id % compact_every == compact_every - 1:
-            compact(spark, table, sales.withColumn("_version", version).schema, ["doc_id"], SALE_VERSION,
-                    "dt", batch_id)
+            compact(spark, table, sales.schema, ["doc_id"], SALE_VERSION, "dt", batch_id)
+        for images in sides:
+            images.unpersist()
 
-    return start(sale_pairs_stream(changes), checkpoint, on_batch, once, trigger)
+    return start(changes, checkpoint, on_batch, once, trigger)
 
 
 def sale_columns(table: DataFrame) -> DataFrame:

@@ -19,14 +19,16 @@ from martflow.operators.activity import dau_table, first_launch_per_day
 from martflow.operators.alerts import action_panes, coupon_alerts
 from martflow.operators.changes import masked_orders
 from martflow.operators.logs import actions_of, launches_of, routed_lines
+from martflow.plans.logs import device_first_seen
 from martflow.plans.orders import change_rows_to_topics
+from martflow.plans.replicas import shop_table_replicas
 from martflow.plans.sales import sale_detail_table
 from martflow.sinks.tables import append_version, compact, compacted_through, read_latest, upsert
 from martflow.sources.streams import LOG_LINE_SCHEMA, stream_change_entries, stream_log_lines
-from martflow.sources.tables import read_archive
-from martflow.streaming.pipelines import (ORDER_VERSION, SALE_VERSION, dau_columns, order_columns, run_alerts,
-                                          run_change_router, run_collector, run_dau, run_dau_appending, run_orders,
-                                          run_orders_appending, run_sales)
+from martflow.sources.tables import read_archive, read_users
+from martflow.streaming.pipelines import (ORDER_VERSION, SALE_VERSION, dau_columns, order_columns, read_replicas, run_alerts,
+                                          run_change_router, run_collector, run_dau, run_dau_appending,
+                                          run_first_seen, run_orders, run_orders_appending, run_replicas, run_sales)
 
 
 def write_slices(source: str, folder: str, order_by: str, parts: int, first: int = 0, last: int | None = None):
@@ -212,3 +214,31 @@ def test_archive_replays_into_the_same_daily_active_devices(spark, small_dir, tm
     day = from_lines.agg(F.min("logDate")).first()[0]
     one_day = dau_table(first_launch_per_day(launches_of(read_archive(spark, f"{out}/archive/batch=0", day))))
     assert spark_rows(one_day) == spark_rows(from_lines.where(F.col("logDate") == day))
+
+
+def test_sales_equal_the_batch_job_when_entries_come_newest_first(spark, small_dir, tmp_path):
+    table = pq.read_table(os.path.join(small_dir, "change_entries.parquet")).sort_by([("arrived_at", "descending")])
+    inbox, step = tmp_path / "in", -(-table.num_rows // 3)
+    inbox.mkdir()
+    for k in range(3):
+        pq.write_table(table.slice(k * step, step), inbox / f"part-{k}.parquet")
+    out = str(tmp_path / "sales")
+    run_sales(stream_change_entries(spark, str(inbox), max_files_per_trigger=1), lambda: read_users(spark, small_dir), out,
+              str(tmp_path / "checkpoint"), as_of="2025-07-01", compact_every=2, once=True).awaitTermination()
+    batch = sale_detail_table(spark, small_dir, "2025-07-01")
+    schema = spark.read.option("basePath", f"{out}/_versions").parquet(f"{out}/_versions").drop("batch").schema
+    assert spark_rows(read_latest(spark, out, schema, ["doc_id"], SALE_VERSION).select(*batch.columns)) == spark_rows(batch)
+
+
+def test_replicas_and_first_launches_equal_their_batch_jobs(spark, small_dir, tmp_path):
+    for name, order in (("change_entries", "binlog_pos"), ("log_lines", "line_id")):
+        write_slices(os.path.join(small_dir, f"{name}.parquet"), str(tmp_path / name), order, 3)
+    rows, devices = str(tmp_path / "rows"), str(tmp_path / "devices")
+    run_replicas(stream_change_entries(spark, str(tmp_path / "change_entries"), max_files_per_trigger=1), rows,
+                 str(tmp_path / "rejects"), str(tmp_path / "c1"), buckets=4, once=True).awaitTermination()
+    run_first_seen(stream_log_lines(spark, str(tmp_path / "log_lines"), max_files_per_trigger=1), devices,
+                   str(tmp_path / "c2"), buckets=4, once=True).awaitTermination()
+    batch = shop_table_replicas(spark, small_dir)
+    assert spark_rows(read_replicas(spark.read.parquet(rows)).select(*batch.columns)) == spark_rows(batch)
+    batch = device_first_seen(spark, small_dir)
+    assert spark_rows(spark.read.parquet(devices).select(*batch.columns)) == spark_rows(batch)
