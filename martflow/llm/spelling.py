@@ -152,15 +152,17 @@ def near_words(words: DataFrame) -> DataFrame:
     # An edited text can only follow the edge of its next letter, any other text each edge.
     edges = materialize(edges.withColumn("next", F.explode(F.array(F.lit(""), F.substring("label", 1, 1)))))
     start = F.element_at(F.filter("stops", lambda s: s["depth"] <= F.col("half")), -1)
-    states = routes.select("word", "text", start["depth"].alias("position"), start["node"].alias("node"), F.lit(0).alias("edits"))
+    back = F.col("text") != F.col("word")  # a word that reads the same backwards needs no turning
+    states = routes.select("text", back.alias("back"), start["depth"].alias("position"), start["node"].alias("node"), F.lit(0).alias("edits"))
     ended = []
     while True:
         following = F.when(F.col("edits") == 0, "").otherwise(F.substring("text", F.col("position") + 1, 1))
         open_ = states.where((F.col("edits") == 0) | (F.col("position") < F.char_length("text"))).withColumn("next", following)
-        states = materialize(open_.join(edges, ["node", "next"]).select("word", "text", _moves()).where("node is not null"))
+        states = materialize(open_.join(edges, ["node", "next"]).select("text", "back", _moves()).where("node is not null"))
         if states.isEmpty():
             break
-        ended.append(states.where((F.col("edits") == 1) & (F.col("position") == F.char_length("text"))).select("word", "node"))
+        ended.append(states.where((F.col("edits") == 1) & (F.col("position") == F.char_length("text"))).select(
+            F.when(F.col("back"), F.reverse("text")).otherwise(F.col("text")).alias("word"), "node"))
     if not ended:
         return words.select("word", F.col("word").alias("near")).limit(0)
     pairs = (reduce(DataFrame.unionByName, ended).join(routes.select(F.col("leaf").alias("node"), F.col("word").alias("near")), "node")
