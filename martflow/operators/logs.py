@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.clock import epoch_millis, utc_date, utc_hour
-from martflow.functions.records import is_object, member_is_text, member_text, parse_body, restamp
+from martflow.functions.records import member_is_text, member_text, parse_object, restamp
 
 LAUNCH_FIELDS = ("mid", "uid", "appId", "area", "os", "channel", "logType", "version")
 EVENT_FIELDS = ("mid", "uid", "appId", "area", "os", "logType", "eventId", "pageId", "nextPageId", "itemId")
@@ -47,16 +47,16 @@ def classify_lines(lines: DataFrame, fields=(), keep=("line_id", "received_at"),
     a filter on them then stays above the parse instead of being pushed below
     it, which would parse every body a second time.
     """
-    parsed = lines.select(*keep, "body", parse_body("body").alias("_v"),
+    parsed = lines.select(*keep, "body", parse_object("body", fields, typed=["mid"]).alias("_v"),
                           epoch_millis("received_at").alias("ts"))
     mid_text = member_text("_v", "mid")
     info = [
-        is_object("body", "_v").alias("is_object"),
+        F.col("_v").isNotNull().alias("is_object"),
         (member_is_text("_v", "mid") & (mid_text != F.lit(""))).alias("has_mid"),
         *[member_text("_v", f).alias(f) for f in fields],
     ]
     if with_value:
-        info.append(restamp("_v", "ts").alias("value"))
+        info.append(restamp("body", "ts").alias("value"))
     cols = [c for c in dict.fromkeys([*keep, "body", "ts"])]
     described = parsed.select(*cols, F.inline(F.array(F.struct(*info))))
     has_mid = F.col("is_object") & F.coalesce(F.col("has_mid"), F.lit(False))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import json
 
 from pyspark.sql import functions as F
 
 from martflow.functions.clock import previous_day, utc_date, utc_hour, zoned_date, zoned_hour
 from martflow.functions.masking import mask_name, mask_phone
-from martflow.functions.records import is_object, parse_body
+from martflow.functions.records import member_is_text, member_text, parse_object, restamp
 from martflow.functions.text import query_tokens, tokenize
 from martflow.functions.values import age_years, is_valid_datetime, to_amount, valid_date
 
@@ -91,8 +92,26 @@ def test_query_tokens_are_sorted_and_distinct(spark):
         ["小", "手", "机", "米"], ["red"], [], []]
 
 
-def test_bodies_with_text_after_the_object_are_not_objects(spark):
+def test_only_whole_objects_are_parsed(spark):
     # Deliberately damaged log bodies, made up for the test.
-    values = ['{"mid":"m1"}', '{"mid":"m1"} trailing', '{"mid":"m4"}{"a":1}', '{"a":1},{"b":2}', "[1]", "7", "", None, ' {"a":[1,2]} ']
-    assert _apply(spark, values, "string", lambda c: is_object(c, parse_body(c))) == [
-        True, False, False, False, False, False, False, False, True]
+    good = ['{"mid":"m1"}', ' {"a":[1,2]} ', "{}", '{"mid":"a","mid":"b"}', '{"a":{"b":1,"b":2}}', '{"a":1.5e3}\n']
+    bad = ['{"mid":"m1"} trailing', '{"mid":"m4"}{"a":1}', '{"a":1},{"b":2}', '{"mid":"m"}] junk', '{"a":1},{"end of text":"1"}] x',
+           "[1]", "7", "null", "", None, "{'mid':'m'}", '{"a":NaN}', '{"a":007}', '{"a":01.5}', '{"a":1.}', '{"a":1.5', '{"a":1.5 2}']
+    parsed = _apply(spark, good + bad, "string", lambda c: parse_object(c, ["mid"], ["mid"]).isNotNull())
+    assert parsed == [True] * len(good) + [False] * len(bad)
+    stamped = _apply(spark, good + bad, "string", lambda c: restamp(c, F.lit(5)))
+    assert [s is not None for s in stamped] == parsed
+    assert [json.loads(s) for s in stamped[:len(good)]] == [{**json.loads(b), "ts": 5} for b in good]
+
+
+def test_members_keep_the_text_of_numbers(spark):
+    values = ["1.10", "1.0", "1e3", "-0", "-2.50E+07", "12345678901234567890123", "26", '"1.10"', '"a:1.0,\\"2.0\\""', "true", "null",
+              '{"n":1.0,"s":"2.0"}']
+    bodies = [f'{{"s":"x 3.0, 4", "mid": {v} ,"z":[0.10]}}' for v in values]
+    expected = ["1.10", "1.0", "1e3", "-0", "-2.50E+07", "12345678901234567890123", "26", "1.10", 'a:1.0,"2.0"', "true", None,
+                '{"n":1.0,"s":"2.0"}']
+    assert _apply(spark, bodies, "string", lambda c: member_text(parse_object(c, ["mid"]), "mid")) == expected
+    assert _apply(spark, bodies, "string", lambda c: member_text(parse_object(c, [], ["mid"]), "mid")) == expected
+    assert _apply(spark, bodies, "string", lambda c: member_is_text(parse_object(c, [], ["mid"]), "mid")) == [
+        v.startswith('"') for v in values]
+    assert _apply(spark, bodies[:1], "string", lambda c: member_text(parse_object(c, ["s"]), "s")) == ["x 3.0, 4"]
