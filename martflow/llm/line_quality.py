@@ -13,6 +13,8 @@ from martflow.sources.tables import read_table
 
 TRAIN_DOCS = 4000
 THRESHOLD = 0.3
+# The fit cuts longer texts into sequences of this many lines, since its time grows with the longest one.
+FIT_LINES = 200
 # How many features a line has of its own.
 OWN = 6
 STEPS = 300
@@ -109,9 +111,11 @@ def fit_lines(x: np.ndarray, first: np.ndarray, good: list[int]) -> tuple[np.nda
     """Feature weights and the log-weight of equal neighbours, by gradient ascent on the line labels' likelihood.
 
     ``x`` has the features of all lines and ``first`` each text's first line.  Every
-    line of a text takes the text's label.
+    line of a text takes the text's label.  Long texts are cut into sequences of
+    ``FIT_LINES``; all lines are kept, with their neighbours' features.
     """
     y = np.repeat(np.array(good, float), np.diff(first))
+    first = np.concatenate([*(np.arange(a, b, FIT_LINES) for a, b in zip(first, first[1:])), first[-1:]])
     inner = np.ones(len(y), bool)
     inner[first[:-1]] = False
     w, mean, square = np.zeros(x.shape[1] + 1), 0.0, 0.0

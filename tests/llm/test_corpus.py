@@ -6,6 +6,7 @@ import collections
 import hashlib
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -108,6 +109,40 @@ def test_long_lines_count_as_runs(spark):
     assert found == {1: rows[0][1], 2: rows[1][1], 3: "third\nend\nyes", 4: "fourth", 5: rows[4][1], 6: "", 7: "new"}
 
 
+def test_line_runs_equal_plain_search(spark):
+    # Invented lines of 1 to 21 characters; some documents repeat long stretches of others, or themselves.
+    rng = random.Random(9)
+    pool = ["x" * n for n in (1, 2, 7, 9, 12, 21)] + ["y", "z"]
+    docs = {i: [rng.choice(pool) for _ in range(rng.randrange(30))] for i in range(12)}
+    long = [f"line {i}" for i in range(70)]
+    docs |= {12: long, 13: ["new", *long[5:60], "end"], 14: ["y"] * 40, 15: docs[3] + long[:20] + docs[4], 16: long, 17: []}
+    wanted, at = {}, [(i, j) for i in docs for j in range(len(docs[i]))]
+    for i, lines in docs.items():
+        gone = set()
+        for j in range(len(lines)):
+            for a, b in at[:at.index((i, j))]:
+                n = 0
+                while j + n < len(lines) and b + n < len(docs[a]) and lines[j + n] == docs[a][b + n]:
+                    n += 1
+                if n >= 3 or sum(map(len, lines[j:j + n])) >= 20:
+                    gone |= set(range(j, j + n))
+        wanted[i] = gone
+    rows = [(i, "\n".join(lines)) for i, lines in docs.items()]
+    found = {r.doc_id: r.runs for r in line_runs.repeated_runs(spark.createDataFrame(rows + rows[3:5], "doc_id long, text string")).collect()}
+    assert {i: {j for r in runs for j in range(r.start, r.end)} for i, runs in found.items()} == {i: g for i, g in wanted.items() if g}
+    assert all(a.end < b.start for runs in found.values() for a, b in zip(runs, runs[1:]))
+    assert [(r.start, r.end, r.first_doc, r.first_line) for r in found[13]] == [(1, 56, 12, 5)]
+    assert [(r.start, r.end, r.first_doc, r.first_line) for r in found[16]] == [(0, 70, 12, 0)]
+
+
+def test_long_texts_do_not_slow_the_fit():
+    # Invented lines; one text has as many as 20,000.
+    texts = ["\n".join(["A plain line of words."] * 20_000), "BAD!! LINE!!\nBAD!! LINE!!", "A plain line."]
+    begin = time.monotonic()
+    weights, stay = line_quality.fit(texts, [1, 0, 1])
+    assert time.monotonic() - begin < 60 and stay > 0
+
+
 def test_fingerprints_estimate_likeness(docs, texts):
     other = docs.withColumn("other", F.concat(F.coalesce("text", F.lit("")), F.lit(" end")))
     found = {r.doc_id: r for r in fingerprints.fingerprints(other, ["text", "other"]).withColumn(
