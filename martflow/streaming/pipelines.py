@@ -18,9 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
 
-from martflow.functions.clock import MS_PER_MINUTE, epoch_millis, utc_date
+from martflow.functions.clock import MS_PER_MINUTE, utc_date
 from martflow.operators.activity import DAU_COLUMNS, first_launch_per_day, first_seen
 from martflow.operators.alerts import CLICK, COUPON, MIN_ACCOUNTS, WINDOW_MS, action_panes, coupon_alerts
 from martflow.operators.changes import (ORDER_COLUMNS, accepted_orders, change_messages, line_images,
@@ -51,16 +50,17 @@ def start(stream: DataFrame, checkpoint: str, on_batch, once: bool = False,
 def _unseen(batch: DataFrame, key: str, time_col: str, seen: str, batch_id: int) -> DataFrame:
     """The rows of ``batch`` whose ``key`` no earlier batch had, however late they come.
 
-    Copies are whole-row copies and share their day, so only the keys stored in
-    ``seen`` for the batch's days are read.  The batch's own keys are stored there too.
+    Copies are whole-row copies and share their time, so only the keys stored in
+    ``seen`` for the batch's own hours are listed and read, however many batches came
+    before.  The batch's own keys are stored there too.  Rows without a time are always new.
     """
-    spark = batch.sparkSession
-    dated = batch.dropDuplicates([key]).withColumn("dt", utc_date(epoch_millis(time_col)))
-    write_batch(dated.select(key, "dt"), seen, batch_id, "dt")
-    stored = spark.read.schema(f"{key} bigint, batch bigint, dt string").parquet(seen)
-    days = [r[0] for r in stored.where(F.col("batch") == batch_id).select("dt").distinct().collect()]
-    earlier = stored.where((F.col("batch") < batch_id) & F.col("dt").isin(days)).select(key)
-    return dated.drop("dt").join(earlier, key, "left_anti")
+    timed = batch.dropDuplicates([key]).withColumn("hour", F.floor(F.unix_seconds(time_col) / 3600))
+    keys = timed.where("hour is not null").select(key, "hour").persist()
+    store_hours(keys, seen, batch_id)
+    hours = {r[0] for r in keys.select("hour").distinct().collect()}
+    earlier = read_hours(batch.sparkSession, seen, keys.schema, hours).where(F.col("batch") < batch_id).select(key)
+    keys.unpersist()
+    return timed.drop("hour").join(earlier, key, "left_anti")
 
 
 # --- collector ---------------------------------------------------------------
@@ -290,10 +290,10 @@ def run_alerts(lines: DataFrame, table: str, checkpoint: str, once: bool = False
                trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
     """Keep the coupon-abuse alerts in ``table`` (partitioned by UTC day) equal to the batch job's.
 
-    Actions are stored beside the checkpoint.  Each batch judges anew the device-minutes
-    that its actions can change, from all actions stored for them, and replaces their
-    alerts.  So no window waits for later lines, late lines count by their own time,
-    and a late click takes an alert back.
+    Actions are stored beside the checkpoint by hour.  Each batch judges anew the
+    device-minutes that its actions can change, from the actions stored for the hours
+    around them, and replaces their alerts.  So no window waits for later lines, late
+    lines count by their own time, and a late click takes an alert back.
     """
     stored_at, reach = f"{checkpoint}/actions", WINDOW_MS // MS_PER_MINUTE
 
@@ -302,18 +302,16 @@ def run_alerts(lines: DataFrame, table: str, checkpoint: str, once: bool = False
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        actions = actions_of(batch)
-        write_batch(actions, stored_at, batch_id, "logDate")
-        stored = (spark.read.schema(StructType([*actions.schema, StructField("batch", LongType())])).parquet(stored_at)
-                  .where(F.col("batch") <= batch_id))
+        actions = actions_of(batch).withColumn("hour", F.floor(F.col("ts") / (60 * MS_PER_MINUTE))).persist()
+        store_hours(actions, stored_at, batch_id)
         # An action lies in windows that end up to one window later.
-        touched = (stored.where(F.col("batch") == batch_id)
-                   .select("mid", F.explode(F.sequence(minute(F.col("ts")), minute(F.col("ts") + (WINDOW_MS - 1))))
-                           .alias("minute")).distinct().persist())
+        touched = actions.select("mid", F.explode(F.sequence(minute(F.col("ts")), minute(F.col("ts") + (WINDOW_MS - 1))))
+                                 .alias("minute")).distinct().persist()
         needed = touched.select("mid", F.explode(F.sequence(F.col("minute") - reach, "minute")).alias("minute")).distinct()
-        action_days = [r[0] for r in needed.select(utc_date(F.col("minute") * MS_PER_MINUTE)).distinct().collect()]
+        hours = {r[0] for r in needed.select(F.floor(F.col("minute") / 60)).distinct().collect()}
         alert_days = [r[0] for r in touched.select(utc_date(F.col("minute") * MS_PER_MINUTE)).distinct().collect()]
-        around = (stored.where(F.col("logDate").isin(action_days)).drop("batch").distinct()
+        around = (read_hours(spark, stored_at, actions.schema, hours).where(F.col("batch") <= batch_id)
+                  .drop("batch", "hour").distinct()
                   .withColumn("minute", minute(F.col("ts"))).join(needed, ["mid", "minute"], "left_semi"))
         judged = coupon_alerts(action_panes(around)).withColumn("dt", utc_date("ts"))
         current = read_current(spark, table, judged.schema).where(F.col("dt").isin(alert_days))
@@ -325,6 +323,7 @@ def run_alerts(lines: DataFrame, table: str, checkpoint: str, once: bool = False
         swap_partitions(of_touched(current, "left_anti").unionByName(of_touched(judged, "left_semi")), table, "dt",
                         alert_days, batch_id)
         touched.unpersist()
+        actions.unpersist()
 
     return start(lines, checkpoint, on_batch, once, trigger)
 

@@ -7,6 +7,7 @@ another, so the file source sees them as successive micro-batches.
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
 import os
 
@@ -26,8 +27,8 @@ from martflow.plans.sales import sale_detail_table
 from martflow.sinks.tables import append_version, compact, compacted_through, read_latest, upsert
 from martflow.sources.streams import LOG_LINE_SCHEMA, stream_change_entries, stream_log_lines
 from martflow.sources.tables import read_archive, read_users
-from martflow.streaming.pipelines import (ORDER_VERSION, SALE_VERSION, dau_columns, order_columns, read_replicas, run_alerts,
-                                          run_change_router, run_collector, run_dau, run_dau_appending,
+from martflow.streaming.pipelines import (ORDER_VERSION, SALE_VERSION, _unseen, dau_columns, order_columns, read_replicas,
+                                          run_alerts, run_change_router, run_collector, run_dau, run_dau_appending,
                                           run_first_seen, run_orders, run_orders_appending, run_replicas, run_sales)
 
 
@@ -83,6 +84,24 @@ def test_router_keeps_entries_however_late(spark, small_dir, tmp_path):
     assert spark_rows(spark.read.parquet(out).select(*batch.columns)) == spark_rows(batch)
 
 
+def test_a_batch_reads_only_the_keys_of_its_own_hours(spark, tmp_path):
+    seen, start = str(tmp_path / "seen"), dt.datetime(2020, 8, 19, 10, 0, tzinfo=UTC)
+
+    def batch(*rows):
+        return spark.createDataFrame([(i, start + dt.timedelta(hours=h) if h is not None else None) for i, h in rows],
+                                     "line_id long, received_at timestamp")
+
+    for n in range(3):
+        fresh = _unseen(batch((n, n), (n, n), (9, 0)), "line_id", "received_at", seen, n)
+        assert sorted(r.line_id for r in fresh.collect()) == ([0, 9] if n == 0 else [n])
+    # A damaged file in another hour shows that the folder is not read.
+    for folder in glob.glob(f"{seen}/hour=*/batch=1"):
+        with open(os.path.join(folder, "part-damaged.parquet"), "w") as file:
+            file.write("made up for the test")
+    fresh = _unseen(batch((2, 2), (3, 2), (4, None)), "line_id", "received_at", seen, 3)
+    assert sorted(r.line_id for r in fresh.collect()) == [3, 4]
+
+
 def test_appending_order_stream_equals_batch(spark, small_dir, tmp_path):
     source = os.path.join(small_dir, "change_entries.parquet")
     inbox = str(tmp_path / "in")
