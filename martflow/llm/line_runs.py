@@ -86,7 +86,8 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_chars:
     From the others, blank lines go too.  A text that consists of copied runs alone
     becomes empty.  All columns are kept, but for one that has the name given by ``runs``.
     """
-    found = repeated_runs(docs.select("doc_id", "text"), min_lines, min_chars)
+    # Written first, so that no task sorts runs and texts at the same time.
+    found = materialize(repeated_runs(docs.select("doc_id", "text"), min_lines, min_chars))
     lines = F.filter(F.split("doc.text", "\n"), lambda x: F.trim(x) != "")
     # What is kept lies between the end of one run and the start of the next.
     kept = F.flatten(F.zip_with(F.concat(F.array(F.lit(0)), F.col("runs.end")), F.concat(F.col("runs.start"), F.array(F.size("lines"))),
