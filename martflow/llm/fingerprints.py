@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martflow.llm.words import Words, slices
+
 SAMPLES = 96
-TOGETHER = 8
-BLANKS = r"[\x20\x09-\x0D]+"
+# Bytes of text sampled at a time, which bounds the memory of a task; a word is sampled once for all these texts.
+TOGETHER = 16 << 20
+# Terms sampled at a time, so that the numbers stay in the processor's cache.
+CACHED = 1 << 14
 
 
 def _sample(term: Column, log_weight: Column, k: Column) -> Column:
@@ -17,51 +24,111 @@ def _sample(term: Column, log_weight: Column, k: Column) -> Column:
     fixed by the term.  The weight only counts through the step ``t`` it falls on,
     so texts with about equal weights get equal values.
     """
-    bits = [F.xxhash64(term, 2 * k + i) for i in range(2)]
-    u = [(F.shiftrightunsigned(b, shift).bitwiseAND(F.lit((1 << 21) - 1)) + 0.5) / 2.0 ** 21
-         for b in bits for shift in (0, 21, 42)]
-    r, c, b = -F.ln(u[0] * u[1]), -F.ln(u[3] * u[4]), u[2]
-    t = F.floor(log_weight / r + b)
-    return c * F.exp(-r * (t - b + 1))
+    def value(bits: Column) -> Column:
+        u = [(F.shiftrightunsigned(bits[f"h{i}"], shift).bitwiseAND(F.lit((1 << 21) - 1)) + 0.5) / 2.0 ** 21
+             for i in range(2) for shift in (0, 21, 42)]
+        r, c, b = -F.ln(u[0] * u[1]), -F.ln(u[3] * u[4]), u[2]
+        t = F.floor(log_weight / r + b)
+        return c * F.exp(-r * (t - b + 1))
+
+    # As an array's only item, the hashes are worked out once.
+    return F.get(F.transform(F.array(F.struct(*[F.xxhash64(term, 2 * k + i).alias(f"h{i}") for i in range(2)])), value), F.lit(0))
+
+
+def _xxh64(x: np.ndarray | int, seed: np.ndarray | int, whole: bool) -> np.ndarray:
+    """XXH64 of 8-byte (``whole``) or 4-byte numbers, as ``xxhash64`` gives it for bigint and int."""
+    p1, p2, p3, p4, p5 = map(np.uint64, (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
+                                         0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
+
+    def turn(v, n):
+        return (v << np.uint64(n)) | (v >> np.uint64(64 - n))
+
+    x, h = np.atleast_1d(np.asarray(x, np.uint64)), np.atleast_1d(np.asarray(seed, np.uint64)) + p5
+    if whole:
+        h = turn((h + np.uint64(8)) ^ (turn(x * p2, 31) * p1), 27) * p1 + p4
+    else:
+        h = turn((h + np.uint64(4)) ^ (x * p1), 23) * p2 + p3
+    h = (h ^ (h >> np.uint64(33))) * p2
+    h = (h ^ (h >> np.uint64(29))) * p3
+    return h ^ (h >> np.uint64(32))
+
+
+def _values(seed: np.ndarray, log_weight: np.ndarray, k: int) -> np.ndarray:
+    """:func:`_sample` for many terms at once; ``seed`` is the hash of each term."""
+    bits = [_xxh64(2 * k + i, seed, whole=False) for i in range(2)]
+    u = [((b >> np.uint64(shift)) & np.uint64((1 << 21) - 1)).astype(float) + 0.5 for b in bits for shift in (0, 21, 42)]
+    r, c, b = -np.log(u[0] * u[1] / 2.0 ** 42), -np.log(u[3] * u[4] / 2.0 ** 42), u[2] / 2.0 ** 21
+    return c * np.exp(-r * (np.floor(log_weight / r + b) - b + 1))
+
+
+def _draw(names: np.ndarray, word: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The term that each sample draws from each bag, and how often the bag holds it.
+
+    ``names`` are the terms, ``word`` tells which of them the words of all bags are, and
+    ``sizes`` how many words each bag has; no bag is empty.
+    """
+    held, n = np.unique(np.repeat(np.arange(len(sizes)) * len(names), sizes) + word, return_counts=True)
+    first = np.searchsorted(held, np.arange(len(sizes)) * len(names))
+    # Each term is sampled once for every number of times that some bag holds it.
+    kinds, kind = np.unique(held % len(names) * (n.max() + 1) + n, return_inverse=True)
+    term, count = names[kinds // (n.max() + 1)], kinds % (n.max() + 1)
+    seed, log_weight = _xxh64(term.view(np.uint64), 42, whole=True), np.log(count)
+    # The last bits of a value give way to the term's place, so that the smallest one names its term.
+    low = np.int64((1 << max(24, len(kinds).bit_length())) - 1)
+    value, place = np.empty(len(kinds)), np.arange(len(kinds))
+    drawn = np.empty((len(sizes), SAMPLES), np.int64)
+    for k in range(SAMPLES):
+        for i in range(0, len(kinds), CACHED):
+            value[i:i + CACHED] = _values(seed[i:i + CACHED], log_weight[i:i + CACHED], k)
+        drawn[:, k] = np.minimum.reduceat((value.view(np.int64) & ~low | place)[kind], first) & low
+    return term[drawn], count[drawn]
+
+
+def _drawn(*texts: pa.Array) -> pa.Array:
+    """Per row and column of texts: the drawn terms and their counts, or empty lists for a text without words."""
+    found = [[], []]
+    sizes = []
+    for rows in slices(pa.table({"text": pa.concat_arrays(texts)}), limit=TOGETHER):
+        words = Words(rows.column("text"))
+        size = np.diff(words.first)
+        sizes.append(size)
+        if len(words):
+            _, one, word = np.unique(words.hashes(), return_index=True, return_inverse=True)
+            data = words.data.tobytes()
+            names = np.array([xxhash.xxh64_intdigest(data[i:j], 42) for i, j in zip(words.starts[one], words.ends[one])],
+                             np.uint64).view(np.int64)
+            for x, drawn in zip(found, _draw(names, word, size[size > 0])):
+                x.append(drawn.ravel())
+    offsets = pa.array(np.append(0, np.cumsum(np.concatenate([[], *sizes]) > 0) * SAMPLES).astype(np.int32))
+    lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.zeros(0, np.int64), *x]))) for x in found]
+    n = len(texts[0])
+    return pa.StructArray.from_arrays([x[i * n:(i + 1) * n] for i in range(len(texts)) for x in lists],
+                                      [f"{name}{i}" for i in range(len(texts)) for name in ("term", "n")])
 
 
 def fingerprints(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """Fingerprint the texts in ``columns`` (one or two) of every document: doc_id and an array of ``SAMPLES`` 16-bit numbers each.
+    """Fingerprint the texts in ``columns`` of every document: doc_id and an array of ``SAMPLES`` 16-bit numbers each.
 
     A text is the bag of its words, weighted by how often they occur.  The expected
     share of equal numbers in two fingerprints is the generalised Jaccard likeness of
     the bags: summed smaller weights over summed larger ones.  Null, empty and blank
     texts have only zeros.  Texts of rows that repeat a doc_id are taken together.
-    Words shared by both columns with equal weight are sampled once.
+
+    The words are drawn for many texts at once, so that a word they share is sampled
+    once; only the drawn words are then turned into numbers.
     """
-    bags = docs.select("doc_id", F.explode(F.array(*[
-        F.struct(F.lit(n).alias("of"), F.split(F.coalesce(c, F.lit("")), BLANKS).alias("words"))
-        for n, c in enumerate(columns, 1)])).alias("t"))
-    terms = (bags.select("doc_id", "t.of", F.explode("t.words").alias("word"))
-             .select("doc_id", F.when(F.col("word") != "", F.xxhash64("word")).alias("term"),
-                     *[(F.col("of") == n).cast("int").alias(f"n{n}") for n in (1, 2)])
-             .groupBy("doc_id", "term").agg(F.sum("n1").alias("n1"), F.sum("n2").alias("n2")))
-    both = F.col("n1") == F.col("n2")
-    weighted = terms.select("doc_id", "term", F.explode(F.array(
-        F.struct(F.when(both, 3).otherwise(1).alias("of"), F.col("n1").alias("n")),
-        F.struct(F.lit(2).alias("of"), F.when(both, 0).otherwise(F.col("n2")).alias("n")))).alias("t"))
-    # A few samples at a time: the code compiled for all of them at once would be too long to run fast.
-    least = (weighted.select("doc_id", "term", "t.of", "t.n").where("n > 0")
-             .select("doc_id", "term", "of", F.ln("n").alias("log_weight"),
-                     F.explode(F.sequence(F.lit(0), F.lit(SAMPLES - 1), F.lit(TOGETHER))).alias("k"))
-             .groupBy("doc_id", "of", "k").agg(*[
-                 F.min(F.when(F.col("term").isNotNull(), _sample(F.col("term"), F.col("log_weight"), F.col("k") + i)))
-                 .alias(f"s{i}") for i in range(TOGETHER)]))
-
-    def number(i: int, other: int) -> Column:
-        drawn = F.min(F.when(F.col("of") != other, F.col(f"s{i}")))
-        return F.when(drawn.isNull(), 0).otherwise(F.xxhash64(drawn).bitwiseAND(F.lit(0xFFFF)))
-
-    parts = least.groupBy("doc_id", "k").agg(*[F.array(*[number(i, other) for i in range(TOGETHER)]).alias(f"p{n}")
-                                               for n, other in zip(range(len(columns)), (2, 1))])
-    return parts.groupBy("doc_id").agg(*[
-        F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("k", F.col(f"p{n}").alias("part")))), lambda x: x["part"]))
-        .alias(c) for n, c in enumerate(columns)])
+    names = range(len(columns))
+    texts = docs.select("doc_id", *[F.col(c).alias(f"t{i}") for i, c in enumerate(columns)]).groupBy("doc_id").agg(
+        *[F.array_join(F.collect_list(f"t{i}"), " ").alias(f"t{i}") for i in names])
+    draw = F.arrow_udf(_drawn, ", ".join(f"term{i} array<bigint>, n{i} array<bigint>" for i in names))
+
+    def numbers(i: int) -> Column:
+        term, n = F.col(f"d.term{i}"), F.col(f"d.n{i}")
+        found = F.transform(term, lambda x, k: F.xxhash64(_sample(x, F.ln(F.get(n, k)), k)).bitwiseAND(F.lit(0xFFFF)))
+        return F.when(F.size(term) > 0, found).otherwise(F.array_repeat(F.lit(0).cast("bigint"), SAMPLES))
+
+    return texts.select("doc_id", draw(*[f"t{i}" for i in names]).alias("d")).select(
+        "doc_id", *[numbers(i).alias(c) for i, c in enumerate(columns)])
 
 
 def likeness(a: Column, b: Column) -> Column:

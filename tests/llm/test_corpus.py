@@ -8,6 +8,7 @@ import random
 import re
 import time
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -160,6 +161,24 @@ def test_fingerprints_tell_likeness_within_a_twentieth(spark):
     assert abs(sum(near) / 200 - 0.7) < 0.02 and (sum((n - 0.7) ** 2 for n in near) / 200) ** 0.5 < 0.05
 
 
+def test_shared_words_are_sampled_once(spark, docs, monkeypatch):
+    # The smallest value over all words, one by one, is what the texts must be given when their words are drawn together.
+    words = (docs.select("doc_id", F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("w")).where("w <> ''")
+             .groupBy("doc_id", F.xxhash64("w").alias("w")).agg(F.ln(F.count("*")).alias("weight")))
+    least = words.groupBy("doc_id").agg(*[F.min(fingerprints._sample(F.col("w"), F.col("weight"), F.lit(k))).alias(f"s{k}")
+                                          for k in (0, 7, 95)])
+    expected = {r[0]: r[1:] for r in least.select("doc_id", *[
+        F.xxhash64(c).bitwiseAND(F.lit(0xFFFF)) for c in least.columns[1:]]).collect()}
+    prints = fingerprints.fingerprints(docs, ["text"])
+    assert {r.doc_id: (r.text[0], r.text[7], r.text[95]) for r in prints.collect() if any(r.text)} == expected
+    assert "Generate" not in prints._jdf.queryExecution().toString()
+
+    bags = pa.array(["a b b", "", "c", " b\nb a", None])
+    together = fingerprints._drawn(bags)
+    monkeypatch.setattr(fingerprints, "TOGETHER", 2)
+    assert fingerprints._drawn(bags).equals(together) and together[0] == together[3]
+
+
 def test_leaks_survive_edits(spark):
     # Invented items and texts; a fifth of an item's words may be changed.
     rng = random.Random(2)
