@@ -19,6 +19,11 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _held(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _only_item(body: Column, text: Column, kind: str, end) -> Column:
     """``text`` as one ``kind``; null unless it holds exactly one value, which is an object.
 
@@ -26,7 +31,7 @@ def _only_item(body: Column, text: Column, kind: str, end) -> Column:
     """
     seal = F.xxhash64(body).cast("string")
     items = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END}":"'), seal, F.lit('"}]')), f"array<{kind}>", STRICT)
-    return F.when((F.size(items) == 2) & (end(F.get(items, F.lit(1))) == seal), F.get(items, F.lit(0)))
+    return _held(items, lambda i: F.when((F.size(i) == 2) & (end(F.get(i, F.lit(1))) == seal), F.get(i, F.lit(0))))
 
 
 def parse_object(body, texts=(), typed=()) -> Column:
@@ -66,11 +71,16 @@ def restamp(body, ts) -> Column:
     c, stamp = _col(body), _col(ts)
     members = F.map_entries(_only_item(c, c, "map<string,variant>",
                                        lambda item: F.try_element_at(item, F.lit(END)).cast("string")))
-    names = F.transform(members, lambda m: m["key"])
-    last = F.filter(members, lambda m, i: (m["key"] != "ts") & ~F.array_contains(F.slice(names, i + 2, F.size(names)), m["key"]))
-    whole = F.to_json(F.map_concat(F.map_from_entries(last), F.create_map(F.lit("ts"), stamp.cast("variant"))))
+
+    def stamped(members: Column) -> Column:
+        names = F.transform(members, lambda m: m["key"])
+        last = F.when(F.size(F.array_distinct(names)) == F.size(names), members).otherwise(
+            F.filter(members, lambda m, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), m["key"])))
+        others = F.filter(last, lambda m: m["key"] != "ts")
+        return F.map_from_entries(F.concat(others, F.array(F.struct(F.lit("ts").alias("key"), stamp.cast("variant").alias("value")))))
+
     added = F.concat(F.regexp_replace(c, r"\}\s*\z", ""), F.lit(',"ts":'), stamp.cast("string"), F.lit("}"))
-    return F.when(parse_object(c).isNotNull(), F.coalesce(whole, added))
+    return F.coalesce(F.to_json(_held(members, stamped)), F.when(parse_object(c).isNotNull(), added))
 
 
 def as_json(*cols) -> Column:

@@ -115,3 +115,7 @@ def test_members_keep_the_text_of_numbers(spark):
     assert _apply(spark, bodies, "string", lambda c: member_is_text(parse_object(c, [], ["mid"]), "mid")) == [
         v.startswith('"') for v in values]
     assert _apply(spark, bodies[:1], "string", lambda c: member_text(parse_object(c, ["s"]), "s")) == ["x 3.0, 4"]
+
+
+def test_restamping_parses_a_body_once_for_all_its_members(spark):
+    assert str(restamp(F.col("body"), F.col("ts"))).count("from_json") == 2  # the members, and the check of bodies that yield none
