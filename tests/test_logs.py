@@ -8,7 +8,7 @@ import json
 from pyspark.sql import functions as F
 
 from martflow.operators.activity import first_launch_per_day, first_seen
-from martflow.operators.logs import launches_of, line_rejects, routed_lines, typed_actions, typed_launches
+from martflow.operators.logs import actions_of, launches_of, line_rejects, routed_lines, typed_actions, typed_launches
 from martflow.plans.logs import collect_and_route_logs
 from martflow.sources.streams import LOG_LINE_SCHEMA
 from martflow.sources.tables import read_log_lines
@@ -121,3 +121,11 @@ def test_routed_lines_round_trip_on_the_small_tables(spark, small_dir):
             except ValueError:
                 continue
             assert not isinstance(parsed, dict)
+
+
+def test_only_a_text_names_a_device_and_only_wanted_members_are_read(spark):
+    texts, others = ["m1", "5", "-1", "true", "falsely", "[1]", '{"a":1}'], [5, -1.5, True, False, [1], {"a": 1}, None, ""]
+    rows = [(i, "2020-08-19 09:00:00", action(mid)) for i, mid in enumerate(texts + others)]
+    got = actions_of(lines_df(spark, rows), ("mid", "itemId"))
+    assert got.columns == ["line_id", "mid", "itemId", "ts", "logDate", "logHour"]
+    assert {r.line_id: r.mid for r in got.collect()} == dict(enumerate(texts))
