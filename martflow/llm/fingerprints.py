@@ -12,7 +12,7 @@ from martflow.llm.words import Words, slices
 
 SAMPLES = 96
 # Bytes of text sampled at a time, which bounds the memory of a task; a word is sampled once for all these texts.
-TOGETHER = 16 << 20
+TOGETHER = 4 << 20
 # Terms sampled at a time, so that the numbers stay in the processor's cache.
 CACHED = 1 << 14
 
