@@ -102,7 +102,7 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _grouped_posts(docs: DataFrame, size: int) -> DataFrame:
-    """Each document under groups of signature coordinates: doc_id, value (one hash for the group and its values)."""
+    """Per document with shingles: doc_id and ``posts``, one hash for each group of signature coordinates and its values."""
     def post(batches):
         for batch in batches:
             for rows in slices(batch):
@@ -114,10 +114,11 @@ def _grouped_posts(docs: DataFrame, size: int) -> DataFrame:
                         least = np.minimum.reduceat(mix(value, k + 1000), first[some])
                         posts[:, k // GROUP_SIZE] = mix(posts[:, k // GROUP_SIZE] ^ least, k)
                     yield pa.RecordBatch.from_arrays(
-                        [rows.column("doc_id").take(pa.array(np.repeat(some, GROUPS))),
-                         pa.array(posts.ravel().view(np.int64))], ["doc_id", "value"])
+                        [rows.column("doc_id").take(pa.array(some)),
+                         pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1, dtype=np.int32) * GROUPS),
+                                                  pa.array(posts.ravel().view(np.int64)))], ["doc_id", "posts"])
 
-    return docs.select("doc_id", "text").mapInArrow(post, "doc_id bigint, value bigint")
+    return docs.select("doc_id", "text").mapInArrow(post, "doc_id bigint, posts array<bigint>")
 
 
 def _mixed(listed: DataFrame, keys: list[str]) -> DataFrame:
@@ -219,7 +220,9 @@ def near_copies(docs: DataFrame, size: int = 5) -> DataFrame:
     listed = posts.join(classes, "doc_id")
     crowded = (listed.join(_mixed(listed, ["k", "value"]), ["k", "value"]).groupBy("doc_id").agg(F.count("*").alias("n"))
                .where(F.col("n") >= MATCHES).select("doc_id"))
-    posted = materialize(_grouped_posts(docs.join(crowded, "doc_id", "left_semi"), size).join(classes, "doc_id"))
+    # The posts are made where the texts are read: shuffling them takes a tenth of what whole texts take.
+    posted = materialize(_grouped_posts(docs, size).join(crowded, "doc_id", "left_semi").join(classes, "doc_id")
+                         .select("doc_id", F.explode("posts").alias("value"), "class"))
     open_ = materialize(posted.join(_mixed(posted, ["value"]), "value").join(sign, "doc_id"))
     a, b = open_.where("class <> largest").alias("a"), open_.alias("b")
     crossing = (a.join(b, (F.col("a.value") == F.col("b.value")) & (F.col("a.class") != F.col("b.class"))

@@ -75,6 +75,14 @@ def test_near_copy_groups_equal_all_pairs(docs, texts):
     assert found == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_crowded_documents_are_posted_again_without_shuffling_their_texts(docs, monkeypatch):
+    plans, post = [], near_copies._grouped_posts
+    monkeypatch.setattr(near_copies, "_grouped_posts", lambda d, size: plans.append(
+        d._jdf.queryExecution().executedPlan().toString()) or post(d, size))
+    near_copies.near_copies(docs, 2)
+    assert plans and not any("Exchange" in p or "Join" in p for p in plans)
+
+
 def test_language_model_counts_and_held_out_gain(spark):
     # Invented texts in which every word has a usual successor, so pairs help.
     rng = random.Random(1)
