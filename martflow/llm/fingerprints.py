@@ -2,108 +2,45 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martflow.llm.words import Words, slices
+from martflow.operators.ranking import partition_count
 
 SAMPLES = 96
-# Bytes of text sampled at a time, which bounds the memory of a task; a word is sampled once for all these texts.
-TOGETHER = 4 << 20
-# Terms sampled at a time, so that the numbers stay in the processor's cache.
-CACHED = 1 << 14
+# The words of a text are thrown at least this often in all, so that about 1 number in 3,000 is never hit.
+THROWS = 8 * SAMPLES
+BLANKS = " \t\n\x0b\f\r"
 
 
-def _sample(term: Column, log_weight: Column, k: Column) -> Column:
-    """The value of a weighted term in sample ``k``; the term with the smallest value of a text is drawn.
+def dealt(docs: DataFrame) -> DataFrame:
+    """``docs`` shuffled by doc_id into small parts, so that the word counts of a task stay in memory.
 
-    ``r`` and ``c`` are gamma-distributed with shape 2 and ``b`` is uniform, all
-    fixed by the term.  The weight only counts through the step ``t`` it falls on,
-    so texts with about equal weights get equal values.
+    Documents that are dealt already, and then only joined by doc_id, are not shuffled again.
     """
-    def value(bits: Column) -> Column:
-        u = [(F.shiftrightunsigned(bits[f"h{i}"], shift).bitwiseAND(F.lit((1 << 21) - 1)) + 0.5) / 2.0 ** 21
-             for i in range(2) for shift in (0, 21, 42)]
-        r, c, b = -F.ln(u[0] * u[1]), -F.ln(u[3] * u[4]), u[2]
-        t = F.floor(log_weight / r + b)
-        return c * F.exp(-r * (t - b + 1))
+    return docs.repartition(4 * partition_count(docs), "doc_id")
 
-    # As an array's only item, the hashes are worked out once.
-    return F.get(F.transform(F.array(F.struct(*[F.xxhash64(term, 2 * k + i).alias(f"h{i}") for i in range(2)])), value), F.lit(0))
 
+def _bags(texts: DataFrame, columns: list[str]) -> DataFrame:
+    """doc_id, ``side`` (the column's place), ``rounds``, ``word`` (its hash) and ``n``, how often the text has it.
 
-def _xxh64(x: np.ndarray | int, seed: np.ndarray | int, whole: bool) -> np.ndarray:
-    """XXH64 of 8-byte (``whole``) or 4-byte numbers, as ``xxhash64`` gives it for bigint and int."""
-    p1, p2, p3, p4, p5 = map(np.uint64, (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
-                                         0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
-
-    def turn(v, n):
-        return (v << np.uint64(n)) | (v >> np.uint64(64 - n))
-
-    x, h = np.atleast_1d(np.asarray(x, np.uint64)), np.atleast_1d(np.asarray(seed, np.uint64)) + p5
-    if whole:
-        h = turn((h + np.uint64(8)) ^ (turn(x * p2, 31) * p1), 27) * p1 + p4
-    else:
-        h = turn((h + np.uint64(4)) ^ (x * p1), 23) * p2 + p3
-    h = (h ^ (h >> np.uint64(33))) * p2
-    h = (h ^ (h >> np.uint64(29))) * p3
-    return h ^ (h >> np.uint64(32))
-
-
-def _values(seed: np.ndarray, log_weight: np.ndarray, k: int) -> np.ndarray:
-    """:func:`_sample` for many terms at once; ``seed`` is the hash of each term."""
-    bits = [_xxh64(2 * k + i, seed, whole=False) for i in range(2)]
-    u = [((b >> np.uint64(shift)) & np.uint64((1 << 21) - 1)).astype(float) + 0.5 for b in bits for shift in (0, 21, 42)]
-    r, c, b = -np.log(u[0] * u[1] / 2.0 ** 42), -np.log(u[3] * u[4] / 2.0 ** 42), u[2] / 2.0 ** 21
-    return c * np.exp(-r * (np.floor(log_weight / r + b) - b + 1))
-
+    A text without words has one row, whose word is null.
+    """
+    words = [F.struct(F.lit(i).alias("side"), F.split(F.btrim(c, F.lit(BLANKS)), r"[\x20\x09-\x0D]+").alias("words"))
+             for i, c in enumerate(columns)]
+    rounds = F.floor(F.lit(THROWS - 1) / F.size("words")).cast("int") + 1
+    return (texts.select("doc_id", F.inline(F.array(*words)))
+            .select("doc_id", "side", rounds.alias("rounds"), F.explode("words").alias("word"))
+            .groupBy("doc_id", "side", "rounds", F.when(F.col("word") != "", F.xxhash64("word")).alias("word"))
+            .agg(F.count("*").cast("int").alias("n")))
 
-def _draw(names: np.ndarray, word: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The term that each sample draws from each bag, and how often the bag holds it.
 
-    ``names`` are the terms, ``word`` tells which of them the words of all bags are, and
-    ``sizes`` how many words each bag has; no bag is empty.
-    """
-    held, n = np.unique(np.repeat(np.arange(len(sizes)) * len(names), sizes) + word, return_counts=True)
-    first = np.searchsorted(held, np.arange(len(sizes)) * len(names))
-    # Each term is sampled once for every number of times that some bag holds it.
-    kinds, kind = np.unique(held % len(names) * (n.max() + 1) + n, return_inverse=True)
-    term, count = names[kinds // (n.max() + 1)], kinds % (n.max() + 1)
-    seed, log_weight = _xxh64(term.view(np.uint64), 42, whole=True), np.log(count)
-    # The last bits of a value give way to the term's place, so that the smallest one names its term.
-    low = np.int64((1 << max(24, len(kinds).bit_length())) - 1)
-    value, place = np.empty(len(kinds)), np.arange(len(kinds))
-    drawn = np.empty((len(sizes), SAMPLES), np.int64)
-    for k in range(SAMPLES):
-        for i in range(0, len(kinds), CACHED):
-            value[i:i + CACHED] = _values(seed[i:i + CACHED], log_weight[i:i + CACHED], k)
-        drawn[:, k] = np.minimum.reduceat((value.view(np.int64) & ~low | place)[kind], first) & low
-    return term[drawn], count[drawn]
-
-
-def _drawn(*texts: pa.Array) -> pa.Array:
-    """Per row and column of texts: the drawn terms and their counts, or empty lists for a text without words."""
-    found = [[], []]
-    sizes = []
-    for rows in slices(pa.table({"text": pa.concat_arrays(texts)}), limit=TOGETHER):
-        words = Words(rows.column("text"))
-        size = np.diff(words.first)
-        sizes.append(size)
-        if len(words):
-            _, one, word = np.unique(words.hashes(), return_index=True, return_inverse=True)
-            data = words.data.tobytes()
-            names = np.array([xxhash.xxh64_intdigest(data[i:j], 42) for i, j in zip(words.starts[one], words.ends[one])],
-                             np.uint64).view(np.int64)
-            for x, drawn in zip(found, _draw(names, word, size[size > 0])):
-                x.append(drawn.ravel())
-    offsets = pa.array(np.append(0, np.cumsum(np.concatenate([[], *sizes]) > 0) * SAMPLES).astype(np.int32))
-    lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.zeros(0, np.int64), *x]))) for x in found]
-    n = len(texts[0])
-    return pa.StructArray.from_arrays([x[i * n:(i + 1) * n] for i in range(len(texts)) for x in lists],
-                                      [f"{name}{i}" for i in range(len(texts)) for name in ("term", "n")])
+def _numbers(found: Column) -> Column:
+    """The array of ``SAMPLES`` numbers from those ``found``, each with its place in the bits above; the others are 0."""
+    places = F.transform(found, lambda x: F.shiftright(x, 16))
+    rest = F.array_except(F.sequence(F.lit(0).cast("bigint"), F.lit(SAMPLES - 1).cast("bigint")), places)
+    return F.transform(F.sort_array(F.concat(found, F.transform(rest, lambda x: F.shiftleft(x, 16)))),
+                       lambda x: x.bitwiseAND(F.lit(0xFFFF)))
 
 
 def fingerprints(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -114,28 +51,33 @@ def fingerprints(docs: DataFrame, columns: list[str]) -> DataFrame:
     the bags: summed smaller weights over summed larger ones.  Null, empty and blank
     texts have only zeros.  Texts of rows that repeat a doc_id are taken together.
 
-    The words are drawn for many texts at once, so that a word they share is sampled
-    once; only the drawn words are then turned into numbers.
+    Every occurrence of a word (the first, the second, ...) is thrown at one of the
+    numbers by its hash, and short texts are thrown for several rounds.  A number is
+    drawn from the smallest hash of the first round that hits it.  So a word costs a
+    few hashes, not one for every number.
     """
-    names = range(len(columns))
-    texts = docs.select("doc_id", *[F.col(c).alias(f"t{i}") for i, c in enumerate(columns)]).groupBy("doc_id").agg(
-        *[F.array_join(F.collect_list(f"t{i}"), " ").alias(f"t{i}") for i in names])
-    draw = F.arrow_udf(_drawn, ", ".join(f"term{i} array<bigint>, n{i} array<bigint>" for i in names))
-
-    def numbers(i: int) -> Column:
-        term, n = F.col(f"d.term{i}"), F.col(f"d.n{i}")
-        found = F.transform(term, lambda x, k: F.xxhash64(_sample(x, F.ln(F.get(n, k)), k)).bitwiseAND(F.lit(0xFFFF)))
-        return F.when(F.size(term) > 0, found).otherwise(F.array_repeat(F.lit(0).cast("bigint"), SAMPLES))
-
-    return texts.select("doc_id", draw(*[f"t{i}" for i in names]).alias("d")).select(
-        "doc_id", *[numbers(i).alias(c) for i, c in enumerate(columns)])
+    texts = dealt(docs.select("doc_id", *[F.col(c).alias(f"t{i}") for i, c in enumerate(columns)])).groupBy("doc_id").agg(
+        *[F.array_join(F.collect_list(f"t{i}"), " ").alias(f"t{i}") for i in range(len(columns))])
+    throws = _bags(texts, [f"t{i}" for i in range(len(columns))]).select(
+        "*", F.explode(F.sequence(F.lit(0), F.col("n") * F.col("rounds") - 1)).alias("i"))
+    turn = F.col("i") % F.col("rounds")
+    thrown = throws.select("doc_id", "side", "word", turn.alias("turn"),
+                           F.xxhash64("word", F.expr("int(i div rounds)"), turn).alias("hash"))
+    # Earlier rounds come first, then smaller hashes; the last 16 bits are the number itself.
+    value = F.shiftleft(F.col("turn").cast("bigint"), 46).bitwiseOR(F.shiftrightunsigned("hash", 18))
+    drawn = (thrown.groupBy("doc_id", "side", F.pmod("hash", F.lit(SAMPLES)).alias("place"))
+             .agg(F.min(F.when(F.col("word").isNotNull(), value).otherwise(0)).alias("value")))
+    number = F.shiftleft("place", 16).bitwiseOR(F.col("value").bitwiseAND(F.lit(0xFFFF)))
+    return drawn.groupBy("doc_id").agg(*[F.collect_list(F.when(F.col("side") == i, number)).alias(f"f{i}")
+                                         for i in range(len(columns))]).select(
+        "doc_id", *[_numbers(F.col(f"f{i}")).alias(c) for i, c in enumerate(columns)])
 
 
 def likeness(a: Column, b: Column) -> Column:
     """The share of equal numbers in two fingerprints.
 
-    Its standard error is the root of ``p (1 - p) / SAMPLES`` for texts that are ``p``
-    alike: at most 0.051 with 96 samples.
+    Its standard error is about the root of ``p (1 - p) / SAMPLES`` for texts that are
+    ``p`` alike: at most 0.051 with 96 samples.
     """
     return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) / SAMPLES
 

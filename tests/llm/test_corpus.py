@@ -10,6 +10,7 @@ import time
 
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from martflow.llm import (fingerprints, interpolation, leaks, line_quality, line_runs, mixing, near_copies, repeats,
@@ -169,22 +170,37 @@ def test_fingerprints_tell_likeness_within_a_twentieth(spark):
     assert abs(sum(near) / 200 - 0.7) < 0.02 and (sum((n - 0.7) ** 2 for n in near) / 200) ** 0.5 < 0.05
 
 
-def test_shared_words_are_sampled_once(spark, docs, monkeypatch):
-    # The smallest value over all words, one by one, is what the texts must be given when their words are drawn together.
-    words = (docs.select("doc_id", F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("w")).where("w <> ''")
-             .groupBy("doc_id", F.xxhash64("w").alias("w")).agg(F.ln(F.count("*")).alias("weight")))
-    least = words.groupBy("doc_id").agg(*[F.min(fingerprints._sample(F.col("w"), F.col("weight"), F.lit(k))).alias(f"s{k}")
-                                          for k in (0, 7, 95)])
-    expected = {r[0]: r[1:] for r in least.select("doc_id", *[
-        F.xxhash64(c).bitwiseAND(F.lit(0xFFFF)) for c in least.columns[1:]]).collect()}
-    prints = fingerprints.fingerprints(docs, ["text"])
-    assert {r.doc_id: (r.text[0], r.text[7], r.text[95]) for r in prints.collect() if any(r.text)} == expected
-    assert "Generate" not in prints._jdf.queryExecution().toString()
+def _fingerprint(text):
+    """A fingerprint in plain Python: each number from the first round that hits it, there from the smallest hash."""
+    def chained(*values):
+        h = 42
+        for value, size in values:
+            h = xxhash.xxh64_intdigest(value.to_bytes(size, "little"), h)
+        return h
+
+    words = _words(text)
+    least = {}
+    for word, n in collections.Counter(words).items():
+        for j in range(n):
+            for turn in range(-(-fingerprints.THROWS // len(words))):
+                h = chained((xxhash.xxh64_intdigest(word, 42), 8), (j, 4), (turn, 4))
+                place = (h - (h >> 63 << 64)) % fingerprints.SAMPLES
+                least[place] = min(least.get(place, (turn, h >> 18)), (turn, h >> 18))
+    return [least.get(place, (0, 0))[1] & 0xFFFF for place in range(fingerprints.SAMPLES)]
 
-    bags = pa.array(["a b b", "", "c", " b\nb a", None])
-    together = fingerprints._drawn(bags)
-    monkeypatch.setattr(fingerprints, "TOGETHER", 2)
-    assert fingerprints._drawn(bags).equals(together) and together[0] == together[3]
+
+def test_shared_words_are_sampled_once(spark, docs, texts):
+    prints = fingerprints.fingerprints(docs, ["text"])
+    # Whole texts are shuffled once, their words never, and no Python runs in the tasks.
+    plan = prints._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
+    assert {r.doc_id: r.text for r in prints.collect()} == {i: _fingerprint(t) for i, t in texts.items()}
+
+    bags = ["a b b", "", "c", " b\nb a", None]
+    rows = [spark.createDataFrame([(i, t)], "doc_id long, text string") for i, t in enumerate(bags)]
+    together = [r.text for r in fingerprints.fingerprints(
+        spark.createDataFrame(list(enumerate(bags)), "doc_id long, text string"), ["text"]).orderBy("doc_id").collect()]
+    assert [fingerprints.fingerprints(r, ["text"]).first().text for r in rows] == together and together[0] == together[3]
 
 
 def test_leaks_survive_edits(spark):
